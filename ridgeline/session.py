@@ -57,3 +57,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def lake_root(spark: SparkSession) -> str:
+    """Root folder of the bronze/silver/gold tables the jobs publish.
+
+    ``ridgeline.lake.dir`` when set on the session, else a ``lake`` folder in
+    the shared checkpoint folder.
+    """
+    root = spark.conf.get("ridgeline.lake.dir", None)
+    if not root:
+        root = os.path.join(checkpoint_root(spark), "lake")
+    return root
