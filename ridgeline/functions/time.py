@@ -12,7 +12,7 @@ def _c(c: str | Column) -> Column:
 
 def utc_date(c: str | Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session zone."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), _c(c)))
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _c(c)))
 
 
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
