@@ -44,11 +44,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ridgeline") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ridgeline",
+                  driver_memory: str = "6g") -> SparkSession:
     """Session for local runs and tests; clusters pass their own session."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -69,3 +71,15 @@ def lake_root(spark: SparkSession) -> str:
     if not root:
         root = os.path.join(checkpoint_root(spark), "lake")
     return root
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a fresh table in the shared checkpoint folder and read it back.
+
+    Cuts the lineage of a result that several later steps reuse: each reuse
+    scans the written files instead of recomputing (and re-planning) the
+    whole upstream plan, and a lost executor recomputes from the files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
