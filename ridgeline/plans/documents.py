@@ -21,34 +21,18 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from ridgeline.operators.topk import first_rows_per_key
 from ridgeline.session import checkpoint_root, lake_root
 from ridgeline.sources.tables import read_table, table_path
 
 PROMPT_HEADER = "Summarize this conversation."
 MAX_TURNS = 49
-TOP_SALT = 16
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
 # ---------------------------------------------------------------- prompts
 
-def first_rows_per_key(df: DataFrame, key: str, order: list[Column], n: int, salt: int = TOP_SALT) -> DataFrame:
-    """The first ``n`` rows of each ``key`` in ``order``, without sorting a whole key in one task.
-
-    Rows are spread over ``salt`` buckets per key; each bucket keeps its own
-    first ``n`` (the global first ``n`` are among them), then the at most
-    ``n x salt`` survivors of a key are ranked again.
-    """
-    bucket = F.pmod(F.xxhash64(*[c for c in df.columns]), F.lit(salt))
-    w1 = Window.partitionBy(key, "_bucket").orderBy(*order)
-    w2 = Window.partitionBy(key).orderBy(*order)
-    local = (df.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(w1))
-             .filter(F.col("_r") <= n).drop("_r", "_bucket"))
-    return local.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= n).drop("_r")
-
-
 def assemble_conversation_prompts(conversations: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """One prompt per conversation from its first ``max_turns`` rows by (turn, role, text)."""
     order = [F.col("turn").asc_nulls_first(), F.col("role").asc_nulls_first(), F.col("text").asc_nulls_first()]
