@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridgeline.session import scratch_path
 from ridgeline.sources.sinks import overwrite_partition
@@ -64,65 +65,109 @@ def _control(spark: SparkSession, control_path: str) -> list:
     return spark.read.parquet(control_path).orderBy("seq").collect()
 
 
-def _state_path(state_root: str, window_id: str) -> str:
-    """A new location per attempt; only the attempt named in the control table counts."""
-    return os.path.join(state_root, f"window={window_id}", f"attempt-{uuid.uuid4().hex[:12]}")
-
-
 class InventorySync:
-    """Applies windows of deltas to the inventory state, recording each applied window.
-
-    The control table is read once when the sync starts; afterwards this
-    object is the only writer, so it tracks the recorded windows itself and
-    each applied window costs one state write, one check of the written
-    files and one control record.
+    """Applies runs of stock-delta windows to an inventory state.
+
+    The state is the initial stock overlaid with one layer per applied
+    window: the pairs the window touched, with their stock after it.  Each
+    window's layer is written to its own folder and then recorded in the
+    control table; unrecorded folders (from a crash or a refused window) are
+    ignored, so no window is applied twice.
+
+    Runs are evaluated optimistically: for a batch of pending windows the
+    stock after every window is a running sum per pair over the batch, so
+    the first window that would take some stock below zero is found in one
+    pass.  The windows before it are applied together, it is refused, and
+    evaluation continues after it - a handful of jobs per refusal instead
+    of several per window.
     """
 
     def __init__(self, spark: SparkSession, initial: DataFrame, state_root: str, control_path: str):
-        self.spark, self.initial = spark, initial
+        self.spark, self.initial = spark, initial.select(*PAIR, F.col("on_hand_quantity").cast("bigint"))
         self.state_root, self.control_path = state_root, control_path
         self.records = _control(spark, control_path)
 
+    @property
+    def applied(self) -> set[str]:
+        return {r.window_id for r in self.records}
+
     @property
     def state(self) -> DataFrame:
+        """Initial stock overlaid with the latest recorded layer of each pair."""
         if not self.records:
             return self.initial
-        return self.spark.read.parquet(self.records[-1].state_path)
-
-    def apply(self, deltas: DataFrame, window_id: str) -> str:
-        """Apply one window; returns 'applied', 'skipped' (already recorded) or 'refused'."""
-        if any(r.window_id == window_id for r in self.records):
-            return "skipped"
-        net = (deltas.filter(F.col("window_id") == window_id).groupBy(*PAIR)
-               .agg(F.sum("quantity_delta").alias("_delta")))
-        new = (self.state.join(net, PAIR, "full")
-               .select(*PAIR, (F.coalesce("on_hand_quantity", F.lit(0)) + F.coalesce("_delta", F.lit(0)))
-                       .cast("bigint").alias("on_hand_quantity")))
-        path = _state_path(self.state_root, window_id)
-        # a crash after this write but before the control record leaves an unrecorded
-        # attempt; the rerun starts a new attempt from the same recorded state, so the
-        # window is applied exactly once
-        new.write.mode("errorifexists").parquet(path)
-        if not self.spark.read.parquet(path).filter(F.col("on_hand_quantity") < 0).isEmpty():
-            return "refused"
-        record = self.spark.createDataFrame([(len(self.records), window_id, path)],
-                                            "seq bigint, window_id string, state_path string")
+        merged = self.initial.withColumn("_seq", F.lit(-1).cast("bigint"))
+        schema = "warehouse_id string, sku string, on_hand_quantity bigint, window_id string"
+        for attempt in sorted({os.path.dirname(r.state_path) for r in self.records}):
+            # one scan per attempt folder; only the windows recorded from it count
+            seqs = self.spark.createDataFrame([(r.window_id, r.seq) for r in self.records
+                                               if os.path.dirname(r.state_path) == attempt],
+                                              "window_id string, _seq bigint")
+            layer = self.spark.read.schema(schema).parquet(attempt).join(F.broadcast(seqs), "window_id")
+            merged = merged.unionByName(layer.select(*PAIR, "on_hand_quantity", "_seq"))
+        latest = merged.groupBy(*PAIR).agg(F.max(F.struct("_seq", "on_hand_quantity")).alias("_l"))
+        return latest.select(*PAIR, F.col("_l.on_hand_quantity").alias("on_hand_quantity"))
+
+    def _record(self, windows: list[str], attempt: str) -> None:
+        start = len(self.records)
+        rows = [(start + i, w, os.path.join(attempt, f"window_id={w}")) for i, w in enumerate(windows)]
+        record = self.spark.createDataFrame(rows, "seq bigint, window_id string, state_path string")
         record.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(self.control_path)
-        self.records = _control(self.spark, self.control_path) if not self.records else self.records + [
-            record.first()]
-        return "applied"
+        self.records = _control(self.spark, self.control_path)
+
+    def run_batch(self, deltas: DataFrame, batch: list[str]) -> int | None:
+        """Apply the longest acceptable prefix of ``batch`` (distinct, unrecorded windows).
+
+        Returns the position of the refused window, or None when all applied.
+        """
+        base = self.state
+        if not base.filter(F.col("on_hand_quantity") < 0).isEmpty():
+            return 0  # nothing can be applied to a state that is already negative
+        order = self.spark.createDataFrame(list(enumerate(batch)), "_pos int, window_id string")
+        net = (deltas.join(F.broadcast(order), "window_id")  # one row per pending window
+               .groupBy(*PAIR, "_pos", "window_id").agg(F.sum("quantity_delta").alias("_delta")))
+        w = Window.partitionBy(*PAIR).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+        after = (net.withColumn("_cum", F.sum("_delta").over(w))
+                 .join(base, PAIR, "left")
+                 .select(*PAIR, "_pos", "window_id",
+                         (F.coalesce("on_hand_quantity", F.lit(0)) + F.col("_cum")).cast("bigint")
+                         .alias("on_hand_quantity")))
+        staged = scratch_path(self.spark, "inventory-after")
+        after.write.parquet(staged)
+        after = self.spark.read.parquet(staged)
+        bad = after.filter(F.col("on_hand_quantity") < 0).agg(F.min("_pos").alias("b")).first().b
+        accepted = batch if bad is None else batch[:bad]
+        if accepted:
+            attempt = os.path.join(self.state_root, f"attempt-{uuid.uuid4().hex[:12]}")
+            # a crash after this write but before the control record leaves an unrecorded
+            # attempt; the rerun evaluates the same windows again from the recorded state
+            (after.filter(F.col("_pos") < len(accepted)).select(*PAIR, "on_hand_quantity", "window_id")
+             .write.partitionBy("window_id").parquet(attempt))
+            self._record(accepted, attempt)
+        return bad
 
 
 def inventory_sync(spark: SparkSession, deltas: DataFrame, initial: DataFrame, windows: list[str],
                    state_root: str, control_path: str) -> DataFrame:
-    """Run ``windows`` in order and return the final state with the number of recorded windows."""
+    """Run ``windows`` in order and return the final state with the number of recorded windows.
+
+    A window already recorded is skipped; a refused window changes nothing
+    and is tried again if it comes up later in ``windows``.
+    """
     sync = InventorySync(spark, initial, state_root, control_path)
-    # stage the deltas once, one folder per window, so each window reads only its own files
-    staged = scratch_path(spark, "inventory-deltas")
-    cols = deltas.select(*PAIR, "quantity_delta", F.col("window_id").cast("string").alias("window_id"))
-    cols.write.partitionBy("window_id").parquet(staged)
-    # the schema keeps window ids as text (inference would read '2026-01' as a date)
-    deltas = spark.read.schema(cols.schema).parquet(staged)
-    for w in windows:
-        sync.apply(deltas, w)
+    todo = list(windows)
+    while todo:
+        applied = sync.applied
+        batch, rest = [], []
+        for i, w in enumerate(todo):
+            if w in applied and not batch:
+                continue
+            if w in applied or w in batch:
+                rest = todo[i:]
+                break
+            batch.append(w)
+        if not batch:
+            break
+        bad = sync.run_batch(deltas, batch)
+        todo = rest if bad is None else batch[bad + 1:] + rest
     return sync.state.select(*PAIR, "on_hand_quantity", F.lit(len(sync.records)).cast("bigint").alias("processed"))
