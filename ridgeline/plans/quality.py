@@ -159,7 +159,7 @@ def run_profile_table(spark: SparkSession, base: str) -> DataFrame:
 # Reference SQL (DuckDB): the checksum of crm_sales.
 TABLE_CHECKSUM_SQL = """
 select 'crm_sales' as table_name, count(*) as row_count,
-  cast(coalesce(sum(cast(('0x' || substr(md5(concat_ws('|',
+  cast(coalesce(sum(cast(cast(('0x' || substr(md5(concat_ws('|',
       coalesce(sls_ord_num, ''), coalesce(sls_prd_key, ''), coalesce(cast(sls_cust_id as varchar), ''),
       coalesce(cast(sls_order_dt as varchar), ''), coalesce(cast(sls_ship_dt as varchar), ''),
       coalesce(cast(sls_due_dt as varchar), ''), coalesce(cast(sls_sales as varchar), ''),
