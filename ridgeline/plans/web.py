@@ -309,6 +309,49 @@ def threshold_landing_pages(sessions: DataFrame, min_visitors: int = 20) -> Data
     return g.filter(F.col("visitors") >= min_visitors)
 
 
+# Steps of the purchase funnel, in the order a session must reach them.
+FUNNEL_STEPS = ("product_viewed", "add_to_cart", "order_checkout")
+
+
+def session_funnel(ev: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
+    """Per session start day: sessions and how many reached each funnel step in order.
+
+    A session reaches step k when it has a step-k event after the first event
+    at which it reached step k-1 (event order within the visitor).  Each step
+    is a map-side-reduced ``min`` of event numbers per session joined to the
+    previous step's one row per session, so a very long session is never
+    ordered in one task; the per-day counts are a single aggregate at the end.
+    """
+    reached, prev = [], None
+    for k, step in enumerate(steps, start=1):
+        hits = ev.filter(F.col("event_type") == step).select("session_id", "event_number")
+        if prev is not None:
+            hits = (hits.join(prev, "session_id").filter(F.col("event_number") > F.col("_at"))
+                    .select("session_id", "event_number"))
+        prev = hits.groupBy("session_id").agg(F.min("event_number").alias("_at"))
+        reached.append(prev.select("session_id", F.lit(k).alias("_depth")))
+    depth = reached[0]
+    for r in reached[1:]:
+        depth = depth.unionByName(r)
+    depth = depth.groupBy("session_id").agg(F.max("_depth").alias("_depth"))
+    starts = ev.groupBy("session_id").agg(F.min("event_ts").alias("_start"))
+    per_session = starts.join(depth, "session_id", "left").select(
+        F.to_date("_start").alias("session_date"), F.coalesce("_depth", F.lit(0)).alias("_depth"))
+    names = ["product_view_sessions", "add_to_cart_sessions", "checkout_sessions"]
+    daily = per_session.groupBy("session_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(F.col("_depth") >= k).alias(n) for k, n in enumerate(names, start=1)])
+
+    def rate(a, b):
+        return F.when(F.col(b) > 0, F.col(a) / F.col(b))
+
+    return daily.select(
+        "session_date", "sessions", *names,
+        rate("add_to_cart_sessions", "product_view_sessions").alias("view_to_cart_rate"),
+        rate("checkout_sessions", "add_to_cart_sessions").alias("cart_to_checkout_rate"),
+        rate("checkout_sessions", "sessions").alias("session_conversion_rate"))
+
+
 def sample_visitors(norm: DataFrame, modulus: int = 10) -> DataFrame:
     """Deterministic visitor sample: MD5's first 8 hex digits divisible by ``modulus``."""
     picked = md5_prefix_int("visitor_id", 8) % modulus == 0
@@ -384,6 +427,10 @@ def run_threshold_landing_pages(spark, base):
     return threshold_landing_pages(sessions_of(_norm(spark, base)))
 
 
+def run_session_funnel(spark, base):
+    return session_funnel(sessionize(_norm(spark, base)))
+
+
 def run_sample_visitors(spark, base):
     return sample_visitors(_norm(spark, base))
 
@@ -521,3 +568,32 @@ select session_id, blended_user_id, session_start_ts,
   events = 1 as is_bounced_session, channel, events, duration_in_s
 from ch
 """
+
+SESSION_FUNNEL_SQL = "with " + SESSIONIZED_CTE + r""",
+s1 as (
+  select session_id, min(event_number) as at from ev where event_type = 'product_viewed' group by session_id
+),
+s2 as (
+  select e.session_id, min(e.event_number) as at from ev e join s1 on e.session_id = s1.session_id
+  where e.event_type = 'add_to_cart' and e.event_number > s1.at group by e.session_id
+),
+s3 as (
+  select e.session_id, min(e.event_number) as at from ev e join s2 on e.session_id = s2.session_id
+  where e.event_type = 'order_checkout' and e.event_number > s2.at group by e.session_id
+),
+starts as (select session_id, cast(min(event_ts) as date) as session_date from ev group by session_id),
+daily as (
+  select st.session_date, count(*) as sessions, count(s1.session_id) as product_view_sessions,
+    count(s2.session_id) as add_to_cart_sessions, count(s3.session_id) as checkout_sessions
+  from starts st
+  left join s1 on st.session_id = s1.session_id
+  left join s2 on st.session_id = s2.session_id
+  left join s3 on st.session_id = s3.session_id
+  group by st.session_date
+)
+select session_date, sessions, product_view_sessions, add_to_cart_sessions, checkout_sessions,
+  case when product_view_sessions > 0 then add_to_cart_sessions / product_view_sessions end as view_to_cart_rate,
+  case when add_to_cart_sessions > 0 then checkout_sessions / add_to_cart_sessions end as cart_to_checkout_rate,
+  case when sessions > 0 then checkout_sessions / sessions end as session_conversion_rate
+from daily
+"""

@@ -39,3 +39,31 @@ def test_incremental_load_equals_full(spark, sf001):
         "event_id", "event_type", "event_ts", "visitor_id", "user_id", "page_url", "total_revenue")
     inc = web.run_load_incremental_web_events(spark, sf001)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, inc.collect()))
+
+
+def test_session_funnel_matches_sql(spark, sf001):
+    assert_same(web.run_session_funnel(spark, sf001), sf001, web.SESSION_FUNNEL_SQL)
+
+
+def test_session_funnel_counts_steps_in_order(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 5, 1, 10, 0)
+
+    def at(minutes):
+        return t + dt.timedelta(minutes=minutes)
+
+    rows = [
+        ("s1", 1, "product_viewed", at(0)), ("s1", 2, "add_to_cart", at(1)), ("s1", 3, "order_checkout", at(2)),
+        # cart before any view, then a view, then checkout: the cart does not count
+        ("s2", 1, "add_to_cart", at(0)), ("s2", 2, "product_viewed", at(1)), ("s2", 3, "order_checkout", at(2)),
+        # repeated views and carts; the checkout comes after the first cart that followed a view
+        ("s3", 1, "product_viewed", at(0)), ("s3", 2, "product_viewed", at(1)), ("s3", 3, "add_to_cart", at(2)),
+        ("s3", 4, "add_to_cart", at(3)), ("s3", 5, "order_checkout", at(4)),
+        ("s4", 1, "Page View", at(0)),
+        ("s5", 1, "product_viewed", at(60 * 24)),
+    ]
+    ev = spark.createDataFrame(rows, "session_id string, event_number bigint, event_type string, event_ts timestamp")
+    got = {r.session_date: tuple(r)[1:] for r in web.session_funnel(ev).collect()}
+    assert got == {dt.date(2024, 5, 1): (4, 3, 2, 2, 2 / 3, 1.0, 0.5),
+                   dt.date(2024, 5, 2): (1, 1, 0, 0, 0.0, None, 0.0)}
