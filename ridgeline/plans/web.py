@@ -20,7 +20,7 @@ from ridgeline.functions import web as W
 from ridgeline.functions.keys import md5_prefix_int
 from ridgeline.functions.time import utc_date, week_start_sunday, whole_units_between
 from ridgeline.operators.ordered import CHUNK, dense_sequence, neighbour, previous_ts, running_sums
-from ridgeline.session import pin_utc
+from ridgeline.session import materialize, pin_utc
 from ridgeline.sources.tables import read_table
 
 SESSION_GAP_SECONDS = 1800
@@ -321,7 +321,10 @@ def session_funnel(ev: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
     is a map-side-reduced ``min`` of event numbers per session joined to the
     previous step's one row per session, so a very long session is never
     ordered in one task; the per-day counts are a single aggregate at the end.
+    The four narrow columns it needs are written once to the shared scratch
+    folder, so the sessionization is computed once rather than once per step.
     """
+    ev = materialize(ev.select("session_id", "event_number", "event_type", "event_ts"), "funnel-events")
     reached, prev = [], None
     for k, step in enumerate(steps, start=1):
         hits = ev.filter(F.col("event_type") == step).select("session_id", "event_number")
