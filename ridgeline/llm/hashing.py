@@ -61,35 +61,44 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _hash_words(data: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start offset and hash of each word of one piece."""
+def _hash_words(data: np.ndarray, space: np.ndarray, affix: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Start offset and hash of each word of one piece; with ``affix``, also hashes of its first and last bytes."""
     up, down = _Powers.upto(len(data))
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
+    def run(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if affix:
+        return starts, np.stack([run(starts, ends), run(starts, np.minimum(starts + affix, ends)),
+                                 run(np.maximum(ends - affix, starts), ends)], axis=1)
+    return starts, run(starts, ends)
+
+
+def word_hashes(texts: pa.Array, breaks: np.ndarray = _space, affix: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts``, and the index of each text's first word (n + 1 indices).
 
-    Long inputs are hashed in pieces that end at white space, so memory stays
+    ``breaks`` marks the bytes between words, blanks among them.  With
+    ``affix``, each word has three hashes: its own and those of its first and
+    last ``affix`` bytes.  Long inputs are hashed in pieces that end at white space, so memory stays
     a small multiple of the text itself.
     """
     data, begins = text_bytes(texts)
-    starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
+    starts, hashes, at = [np.empty(0, np.int64)], [np.empty((0, 3) if affix else 0, np.uint64)], 0
     while at < len(data):
         piece = data[at:at + _PIECE]
-        space = _space[piece]
+        space = breaks[piece]
         if at + len(piece) < len(data):
             last = len(piece) - 1 - int(np.argmax(space[::-1]))
             if not space[last]:  # one word longer than a piece
                 piece = data[at:]
-                space = _space[piece]
+                space = breaks[piece]
                 last = int(np.argmax(space))
             piece, space = piece[:last + 1], space[:last + 1]
-        s, h = _hash_words(_lower[piece], space)
+        s, h = _hash_words(_lower[piece], space, affix)
         starts.append(s + at)
         hashes.append(h)
         at += len(piece)

@@ -37,9 +37,16 @@ BLOCK = 1024
 SMALL = 64
 PIVOTS = 4
 WIDTH = 2048
+BROADCAST_IDS = 1_000_000
 PAD = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def _list_keys(low: np.ndarray) -> np.ndarray:
+    """One key for each two neighbouring values at the bottom of a sketch."""
+    low = low[..., :KEYED]
+    return mix(low[..., :-1] * np.uint64(3) + low[..., 1:]).view(np.int64)
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
@@ -50,18 +57,18 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 sizes.append(len(hashes))
                 prints.append(hashes.sum(dtype=np.uint64).tobytes() + mix(hashes + np.uint64(1)).sum(dtype=np.uint64).tobytes())
                 sketches.append(low.tobytes())
-                keys.append(mix(low[:KEYED - 1][:max(0, len(low) - 1)] * np.uint64(3) + low[1:KEYED]).view(np.int64))
+                keys.append(_list_keys(low))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                  pa.array(sketches, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "fingerprint", "sketch", "keys"])
 
 
-def _estimate(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+def _estimate(sketches: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Similarity of sketch pairs: the shared part of the bottom of each union."""
     out = [np.empty(0)]
     for at in range(0, len(one), 2048):
-        union = np.sort(np.concatenate((one[at:at + 2048], two[at:at + 2048]), axis=1), axis=1)
+        union = np.sort(np.concatenate((sketches[one[at:at + 2048]], sketches[two[at:at + 2048]]), axis=1), axis=1)
         real = union != PAD
         twice = np.zeros(union.shape, bool)
         np.equal(union[:, 1:], union[:, :-1], out=twice[:, 1:])
@@ -76,7 +83,16 @@ def _pair_finder(percent: int, first: bool):
     share = percent / 100
     least = share - 4 * (share * (1 - share) / SKETCH) ** 0.5
 
-    def propose(ids: np.ndarray, sides: np.ndarray, labels: np.ndarray, sizes: np.ndarray,
+    def first_common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """The smallest list key that both sketches have: where the pair is looked at."""
+        out = [np.empty(0, np.int64)]
+        for at in range(0, len(one), 2048):
+            x, y = _list_keys(one[at:at + 2048]), _list_keys(two[at:at + 2048])
+            real = one[at:at + 2048, 1:] != PAD
+            out.append(np.where((x[:, :, None] == y[:, None, :]).any(2) & real, x, np.iinfo(np.int64).max).min(1))
+        return np.concatenate(out)
+
+    def propose(key: int, ids: np.ndarray, sides: np.ndarray, labels: np.ndarray, sizes: np.ndarray,
                 blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         n = len(ids)
         sketches = np.full((n, SKETCH), PAD, np.uint64)
@@ -100,11 +116,14 @@ def _pair_finder(percent: int, first: bool):
             near &= labels[some][:, None] != labels
             near &= (sides[some][:, None] != sides) | (sides[some][:, None] == 0)
             i, j = np.nonzero(near)
+            if not first:
+                here = first_common(sketches[some[i], :KEYED], sketches[j, :KEYED]) == key
+                i, j = i[here], j[here]
             left.append(some[i])
             right.append(j)
         i, j = np.concatenate(left), np.concatenate(right)
         i, j = np.unique(np.stack([np.minimum(i, j), np.maximum(i, j)]), axis=1)
-        keep = _estimate(sketches[i], sketches[j]) >= least
+        keep = _estimate(sketches, i, j) >= least
         return np.minimum(ids[i], ids[j])[keep], np.maximum(ids[i], ids[j])[keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +134,7 @@ def _pair_finder(percent: int, first: bool):
             cuts = np.flatnonzero(np.any(np.diff(groups), axis=0)) + 1
             ids, sides, labels, sizes = (table.column(c).to_numpy() for c in ("doc_id", "side", "label", "n_shingles"))
             blobs = table.column("sketch").to_pylist()
-            found = [propose(ids[a:b], sides[a:b], labels[a:b], sizes[a:b], blobs[a:b])
+            found = [propose(groups[0][a], ids[a:b], sides[a:b], labels[a:b], sizes[a:b], blobs[a:b])
                      for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]) if b - a > 1]
             a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*found) if found else ([], [])))
             pairs = np.unique(np.stack([a, b]), axis=1)
@@ -174,7 +193,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     sets = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
                        .mapInArrow(full_sets, "doc_id long, hashes binary"), "shingle-sets")
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
