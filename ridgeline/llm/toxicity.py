@@ -231,6 +231,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                yield part.filter(pa.array(shared.value.score(part.column("text")) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def run_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Scores of all documents from a model that never saw the labels of the held-out fifth."""
     docs = read_table(spark, base, "documents")
