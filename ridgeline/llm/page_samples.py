@@ -38,9 +38,11 @@ def _boilerplate(rng: random.Random) -> str:
     if kind < 0.4:
         inner = "<ul>" + "".join(f'<li><a href="/x">{_words(rng, rng.randint(1, 3))}</a></li>' for _ in range(rng.randint(2, 7))) + "</ul>"
     elif kind < 0.55:
-        tag_in = rng.choice(["div", "article", "section", "li"])
+        tag_in = rng.choice(["div", "div", "section", "li"])
+        opened = f'<article class="{rng.choice(["comment", "reply", "review", "teaser"])}">' if rng.random() < 0.3 else f"<{tag_in}>"
+        tag_in = "article" if opened.startswith("<article") else tag_in
         inner = (f"<{(h := rng.choice(['h1', 'h2', 'h3', 'h4']))}>{_words(rng, rng.randint(1, 6))}</{h}>"
-                 + "".join(f"<{tag_in}><p>{_words(rng, rng.randint(3, 60))}</p></{tag_in}>" for _ in range(rng.randint(0, 3))))
+                 + "".join(f"{opened}<p>{_words(rng, rng.randint(3, 60))}</p></{tag_in}>" for _ in range(rng.randint(0, 3))))
     elif kind < 0.75:
         inner = "".join(f"<p>{_words(rng, rng.randint(3, 60))}</p>" for _ in range(rng.randint(1, 4)))
     else:
@@ -56,7 +58,7 @@ def labelled_page(seed: int) -> str:
     for _ in range(rng.randint(1, 9)):
         kind = rng.random()
         if kind < 0.75:
-            parts.append(f"<p data-content>{_words(rng, rng.choice([1, 4, 20, 60, 120]))}</p>")
+            parts.append(f"<p data-content>{_words(rng, rng.choice([1, 2, 4, 8, 20, 60, 120]))}</p>")
         elif kind < 0.8:
             parts.append(f"<h2 data-content>{_words(rng, 4)}</h2>")
         elif kind < 0.85:

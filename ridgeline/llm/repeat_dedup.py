@@ -145,13 +145,13 @@ def _repeats(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[bytes, list]] = []  # different slices of the current and earlier anchors
-        own, size, anchor, held = 0, 0, None, None
+        own, single, size, anchor, held = 0, False, 0, None, None
 
         def settle() -> None:
-            nonlocal own, size
+            nonlocal own, single, size
             if held is not None:
                 waiting.append((held[1], held[2]))
-                own, size = own + 1, size + len(held[1])
+                own, single, size = own + 1, single or not held[3], size + len(held[1])
 
         for batch in batches:
             docs, starts, ends = [], [], []
@@ -160,12 +160,13 @@ def _repeats(length: int):
                     settle()
                     held = None
                     if key != anchor:
-                        if own == 1:  # nothing to compare the only slice with
-                            size -= len(waiting.pop()[0])
+                        if own == 1 or not single:  # nothing to compare with, or all known to repeat
+                            size -= sum(len(s) for s, _ in waiting[len(waiting) - own:])
+                            del waiting[len(waiting) - own:]
                         if size > BLOCK:
                             yield search(waiting)
                             waiting, size = [], 0
-                        anchor, own = key, 0
+                        anchor, own, single = key, 0, False
                     held = [(key, label), part, [doc, first], False]
                     if alone:
                         continue

@@ -20,25 +20,38 @@ def _words(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sort_directly(at: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """``at`` ordered by the ``depth`` bytes from each position on."""
+def _next(marks: np.ndarray) -> np.ndarray:
+    """The next marked position from each position on, or the length where there is none."""
+    where = np.where(marks, np.arange(len(marks)), len(marks))
+    return np.minimum.accumulate(where[::-1])[::-1]
+
+
+def _sort_directly(at: np.ndarray, words: np.ndarray, room: np.ndarray, depth: int) -> np.ndarray:
+    """``at`` ordered by the ``depth`` bytes from each position on; ``room`` counts those before a separator."""
     order = at[np.argsort(words[at], kind="stable")]
     key = words[order]
     group = np.cumsum(np.concatenate(([False], key[1:] != key[:-1])))
     open_at = np.arange(len(order))
     for skip in range(8, depth, 8):
-        sizes = np.bincount(group[open_at])
-        open_at = open_at[sizes[group[open_at]] > 1]
+        own = group[open_at]
+        heads = np.concatenate(([True], own[1:] != own[:-1]))
+        run = np.cumsum(heads) - 1
+        # strings that are equal up to a separator need no further order
+        go_on = (np.bincount(run)[run] > 1) & (room[order[open_at]] >= skip)
+        open_at = open_at[go_on]
         if not len(open_at):
             break
         here = order[open_at] + skip
         key = np.where(here < len(words), words[np.minimum(here, len(words) - 1)], 0)
         own = group[open_at]
         heads = np.concatenate(([True], own[1:] != own[:-1]))
-        differs = key != key[np.flatnonzero(heads)[np.cumsum(heads) - 1]]
+        run = np.cumsum(heads) - 1
+        differs = key != key[np.flatnonzero(heads)[run]]
         if not differs.any():
             continue
-        split = np.isin(own, own[differs])
+        splits = np.zeros(run[-1] + 1, bool)
+        splits[run[differs]] = True
+        split = splits[run]
         part, own, key = open_at[split], own[split], key[split]
         starts = np.concatenate(([True], own[1:] != own[:-1]))
         run = np.cumsum(starts) - 1
@@ -62,11 +75,10 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     words = _words(text)
     after = np.concatenate((text[1:], np.zeros(1, np.uint8)))
     # smaller than the successor: the next different byte is greater
-    change = np.flatnonzero(text != after)
-    nearest = change[np.searchsorted(change, np.arange(n))] if len(change) else np.zeros(n, int)
+    nearest = np.minimum(_next(text != after), max(n - 1, 0))
     smaller = text[nearest] < after[nearest]
     at = np.flatnonzero(smaller & (text > 0))
-    direct = _sort_directly(at, words, depth) if len(at) else at
+    direct = _sort_directly(at, words, _next(text == 0) - np.arange(n), depth) if len(at) else at
     ends = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
 
@@ -101,9 +113,7 @@ def repeated_positions(text: np.ndarray, length: int) -> np.ndarray:
     when its common prefix with a neighbour is at least ``length`` long.
     """
     order = suffix_array(text, length)
-    clear = np.concatenate((np.flatnonzero(text == 0), [len(text)]))
-    room = clear[np.searchsorted(clear, order)] - order
-    order = order[room >= length]
+    order = order[_next(text == 0)[order] - order >= length]
     words = _words(text)
     pairs = np.arange(len(order) - 1) if len(order) else np.empty(0, np.int64)
     for skip in [*range(0, length - 7, 8), length - 8]:
