@@ -13,8 +13,11 @@ their smallest id.  Among the representatives
 A long list never emits all its pairs: the first pass compares its members
 with the few that share most with the whole list, which links a family of
 copies through its common original.  A second pass then proposes every pair
-whose ends are still in different components, so no link that could join two
-components is lost.
+whose ends are still in different components.
+
+Steps 1 and 2 rest on chance: a pair just at the threshold can miss all common
+lists (about 2e-6) or be estimated more than four standard errors too low
+(about 3e-5).  Links that step 3 confirms are exact but for 64-bit collisions.
 """
 
 from __future__ import annotations
