@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.sources.paths import path_exists
 from ridgeline.functions.keys import md5_mod
 from ridgeline.plans import web
 from ridgeline.session import lake_root, materialize
@@ -99,7 +100,7 @@ def fit_churn_model(features: DataFrame, path: str | None = None) -> PipelineMod
 
 def load_or_fit_churn_model(features: DataFrame, path: str) -> PipelineModel:
     """The saved model at ``path``, fitting and saving it only when none exists."""
-    if os.path.exists(os.path.join(path, "metadata")):
+    if path_exists(features.sparkSession, os.path.join(path, "metadata")):
         return PipelineModel.load(path)
     return fit_churn_model(features, path)
 

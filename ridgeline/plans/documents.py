@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.topk import first_rows_per_key
 from ridgeline.session import checkpoint_root, lake_root
+from ridgeline.sources.paths import is_file
 from ridgeline.sources.tables import read_table, table_path
 
 PROMPT_HEADER = "Summarize this conversation."
@@ -90,7 +91,7 @@ def start_sentiment_stream(spark: SparkSession, source_path: str, schema, sink_p
                            trigger: dict | None = None):
     """Stream landed text files through the classifier into a key/value sink (checkpointed)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 8)
-    if os.path.isfile(source_path):
+    if is_file(spark, source_path):
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))
         source_path = os.path.dirname(source_path)
     out = classify_sentiment(reader.parquet(source_path), text_col, key_col, model).select("key", "value")
@@ -138,7 +139,7 @@ def _infer_partition(model: Callable, key_col: str, text_col: str, batch_size: i
                         error = None
                         break
                     except Exception as exc:  # the caller's model or service failed: retry, then record
-                        error = f"{type(exc).__name__}: {exc}"[:500]
+                        error = f"{type(exc).__name__}: {exc}"
                         if attempt < retries:
                             time.sleep(backoff * (2 ** attempt))
                 yield pd.DataFrame({

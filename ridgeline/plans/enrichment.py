@@ -42,7 +42,7 @@ def _enrich(lookup: Callable, attempts: int, batch_size: int, backoff: float):
                         error = None
                         break
                     except Exception as exc:  # the carrier service failed: retry, then keep the row unenriched
-                        result, error = None, f"{type(exc).__name__}: {exc}"[:500]
+                        result, error = None, f"{type(exc).__name__}: {exc}"
                         if tries < attempts:
                             time.sleep(backoff * (2 ** (tries - 1)))
                 out = chunk.copy()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridgeline.session import scratch_path
+from ridgeline.sources.paths import path_exists
 from ridgeline.sources.sinks import overwrite_partition
 
 MAX_DISCOUNT_PERCENT = 40
@@ -60,7 +61,7 @@ def price_summary(catalog: DataFrame) -> DataFrame:
 
 def _control(spark: SparkSession, control_path: str) -> list:
     """Recorded windows in the order they were applied (read once per run; the run is the only writer)."""
-    if not os.path.isdir(control_path):
+    if not path_exists(spark, control_path):
         return []
     return spark.read.parquet(control_path).orderBy("seq").collect()
 
@@ -128,8 +129,8 @@ class InventorySync:
                .groupBy(*PAIR, "_pos", "window_id").agg(F.sum("quantity_delta").alias("_delta")))
         w = Window.partitionBy(*PAIR).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
         after = (net.withColumn("_cum", F.sum("_delta").over(w))
-                 .join(base, PAIR, "left")
-                 .select(*PAIR, "_pos", "window_id",
+                 .alias("n").join(base.alias("s"), [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PAIR], "left")
+                 .select(*[F.col(f"n.{c}") for c in PAIR], "_pos", "window_id",
                          (F.coalesce("on_hand_quantity", F.lit(0)) + F.col("_cum")).cast("bigint")
                          .alias("on_hand_quantity")))
         staged = scratch_path(self.spark, "inventory-after")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ridgeline.session import checkpoint_root, lake_root
+from ridgeline.sources.paths import is_file
 from ridgeline.sources.tables import read_table, table_path
 from ridgeline.sources.versioned import publish_version, read_current
 
@@ -80,7 +81,7 @@ def start_profile_upsert(spark: SparkSession, source_path: str, table_dir: str,
     checkpoint makes a restarted query continue after its last batch.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(source_path):
+    if is_file(spark, source_path):
         # a single landed file: watch its folder, admitting only that file name
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))
         source_path = os.path.dirname(source_path)
