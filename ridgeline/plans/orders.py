@@ -60,6 +60,47 @@ def fct_orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     )
 
 
+def order_revenue_by_nation(fact: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """Orders and revenue per customer nation and month; orders of unknown customers keep a NULL nation.
+
+    The fact is summed per customer and month first, so the joins move far fewer rows than it has.
+    """
+    month = F.to_date(F.date_trunc("month", "order_date"))
+    sums = fact.groupBy("customer_key", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("gross_item_sales_amount").alias("gross_sales"),
+        F.sum("item_discount_amount").alias("discount"))
+    placed = (sums.join(customer.select(F.col("c_custkey").alias("customer_key"), "c_nationkey"), "customer_key", "left")
+              .join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left"))
+    out = placed.groupBy(F.col("n_nationkey").cast("int").alias("nation_key"), F.col("n_name").alias("nation_name"),
+                         "month").agg(
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("gross_sales"), F.lit(0.0)).alias("gross_sales"),
+        F.coalesce(F.sum("discount"), F.lit(0)).cast("decimal(36,2)").alias("discount"))
+    return out.withColumn("revenue", F.col("gross_sales") + F.col("discount").cast("double"))
+
+
+def readable_orders(orders: DataFrame, customer: DataFrame, entitlements: DataFrame,
+                    policies: dict[str, list[str]]) -> DataFrame:
+    """The orders each principal may read, one row per principal and order.
+
+    ``entitlements`` (principal, nation_key) opens the orders of a nation's
+    customers; ``policies`` names, per principal, SQL conditions of which one
+    must be true.  A NULL condition or an unknown nation opens nothing.
+    """
+    columns = [F.col("o_orderkey").alias("order_key"), F.col("o_custkey").alias("customer_key"),
+               F.col("o_orderstatus").alias("status_code"), F.col("o_totalprice").alias("total_price"),
+               F.col("o_orderdate").cast("timestamp").alias("order_date")]
+    granted = (customer.join(entitlements.distinct(), F.col("c_nationkey") == F.col("nation_key"))
+               .select("principal", F.col("c_custkey").alias("o_custkey")))
+    grants = [orders.join(granted, "o_custkey").select("principal", *columns)]
+    for principal, conditions in policies.items():
+        allowed = orders.filter(" or ".join(f"({c})" for c in conditions))
+        grants.append(allowed.select(F.lit(principal).alias("principal"), *columns))
+    both = grants[0]
+    for grant in grants[1:]:
+        both = both.unionByName(grant)
+    return both.dropDuplicates(["principal", "order_key"])
+
+
 def order_fact_tests(fact: DataFrame, orders: DataFrame, as_of: str = "2026-04-01") -> DataFrame:
     """Data tests on the order fact, one row per test with failures and status.
 
@@ -117,6 +158,11 @@ def run_fct_orders_tests(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the order facts; used by the tests as an oracle.
+def run_order_revenue_by_nation(spark: SparkSession, base: str) -> DataFrame:
+    return order_revenue_by_nation(run_fct_orders(spark, base), read_table(spark, base, "customer"),
+                                   read_table(spark, base, "nation"))
+
+
 FCT_ORDERS_SQL = """
 with li as (
   select l_orderkey,
@@ -139,3 +185,16 @@ select md5(concat_ws('-', coalesce(cast(l_orderkey as varchar), ''), coalesce(ca
             as decimal(16,2)) as item_discount_amount
 from lineitem join orders on l_orderkey = o_orderkey
 """
+
+ORDER_REVENUE_BY_NATION_SQL = """
+with line as (
+  select l_orderkey, sum(l_extendedprice) as gross,
+    -sum(round(l_extendedprice::decimal(18,2) * l_discount::decimal(18,2), 2)) as discount
+  from lineitem group by 1)
+select n_nationkey as nation_key, n_name as nation_name, date_trunc('month', o_orderdate)::date as month,
+  count(*) as orders, coalesce(sum(gross), 0) as gross_sales, coalesce(sum(discount), 0) as discount,
+  coalesce(sum(gross), 0) + coalesce(sum(discount), 0)::double as revenue
+from orders join line on o_orderkey = l_orderkey
+left join customer on o_custkey = c_custkey left join nation on c_nationkey = n_nationkey
+group by 1, 2, 3
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from ridgeline.operators.compare import table_diff
 from ridgeline.session import checkpoint_root, lake_root
 from ridgeline.sources.paths import is_file
 from ridgeline.sources.tables import read_table, table_path
@@ -241,6 +242,12 @@ def run_profile_snapshot_as_of(spark, base):
     return profile_snapshot_as_of(read_table(spark, base, "profile_messages"))
 
 
+def run_profile_table_diff(spark, base):
+    """What changed in the profile table since the snapshot."""
+    return table_diff(run_profile_snapshot_as_of(spark, base), run_user_profile_upsert(spark, base),
+                      ["id", "first_name", "last_name", "email", "phone", "address"])
+
+
 def run_scan_pii_profiles(spark, base):
     return scan_pii(profile_table(_profile_table(spark, base)))
 

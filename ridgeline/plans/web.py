@@ -12,6 +12,7 @@ aggregates use partial (map-side) aggregation.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from ridgeline.functions import web as W
 from ridgeline.functions.keys import md5_prefix_int
 from ridgeline.functions.time import utc_date, week_start_sunday, whole_units_between
 from ridgeline.operators.ordered import CHUNK, dense_sequence, neighbour, previous_ts, running_sums
-from ridgeline.session import materialize, pin_utc
+from ridgeline.session import lake_root, materialize, pin_utc
 from ridgeline.sources.tables import read_table
+from ridgeline.sources.versioned import publish_version, read_current
 
 SESSION_GAP_SECONDS = 1800
 CONVERSION_EVENTS = ("order_checkout", "contact_us_pressed")
@@ -256,29 +258,20 @@ def merge_increment(target: DataFrame, raw: DataFrame, overlap_hours: int = 1) -
     return merged, (new_mark if new_mark is not None else mark)
 
 
-def load_incremental(spark: SparkSession, raw: DataFrame, table_dir: str) -> str:
-    """Merge new loads into the normalized table under ``table_dir``.
+def load_incremental(spark: SparkSession, raw: DataFrame, table_dir: str) -> DataFrame:
+    """Merge new loads into the normalized table under ``table_dir`` and return what was published.
 
-    Each run writes a new version folder and only then records the mark in
-    ``table_dir/_mark``; a failed write leaves the previous version and mark
-    in place, and rerunning with nothing new reproduces the same table.
+    The high-water mark is the table's greatest ``_loaded_at``, so table and
+    mark change together: a failed write leaves both as they were, and
+    rerunning with nothing new reproduces the same table.
     """
-    current = os.path.join(table_dir, "_current")
-    try:
-        version = spark.read.text(current).first()[0]
-        target = spark.read.parquet(os.path.join(table_dir, version))
-    except Exception:
-        version, target = None, None
+    target = read_current(spark, table_dir)
     if target is None:
         target = (normalize_web_events(raw.limit(0))
                   .withColumn("_loaded_at", F.lit(None).cast("timestamp")))
-    merged, mark = merge_increment(target, raw)
-    nxt = f"v{int(version[1:]) + 1 if version else 1:06d}"
-    merged.write.mode("errorifexists").parquet(os.path.join(table_dir, nxt))
-    spark.createDataFrame([(nxt,)], "value string").coalesce(1).write.mode("overwrite").text(current)
-    spark.createDataFrame([(str(mark),)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(table_dir, "_mark"))
-    return os.path.join(table_dir, nxt)
+    merged, _ = merge_increment(target, raw)
+    publish_version(merged, table_dir)
+    return read_current(spark, table_dir)
 
 
 # ---------------------------------------------------------------- reports
@@ -355,6 +348,64 @@ def session_funnel(ev: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
         rate("checkout_sessions", "sessions").alias("session_conversion_rate"))
 
 
+def campaign_performance(report: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Ad networks' daily ``report`` per campaign against the sessions that were really seen.
+
+    ``report`` has utm_campaign, stat_date, clicks, impressions and spend.
+    Ratios are NULL where they would divide by zero.
+    """
+    seen = (sessions.groupBy("utm_campaign", utc_date("session_start_ts").alias("stat_date"))
+            .agg(F.count(F.lit(1)).alias("sessions")))
+    joined = report.join(seen, ["utm_campaign", "stat_date"], "left").fillna(0, ["sessions"])
+
+    def ratio(top: str, bottom: str, factor: int = 1):
+        divisor = F.col(bottom).cast("double")
+        return F.when(divisor != 0, factor * F.col(top).cast("double") / divisor)
+
+    return joined.select(
+        "utm_campaign", "stat_date", "clicks", "impressions", "spend", "sessions",
+        ratio("sessions", "clicks").alias("actual_vs_reported_clicks"),
+        ratio("spend", "clicks").alias("reported_cpc"), ratio("spend", "sessions").alias("actual_cpc"),
+        ratio("clicks", "impressions").alias("reported_ctr"), ratio("sessions", "impressions").alias("actual_ctr"),
+        ratio("spend", "impressions", 1000).alias("reported_cpm"))
+
+
+# ---------------------------------------------------------------- stored daily summary
+
+def daily_summary(norm: DataFrame) -> DataFrame:
+    return norm.groupBy(utc_date("event_ts").alias("event_date"), "device_category").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == "Page View").alias("page_views"),
+        F.count_if(F.col("event_type") == "order_checkout").alias("orders"),
+        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+
+
+def update_daily_summary(spark: SparkSession, raw: DataFrame, table_dir: str, loaded_from: str | None = None) -> None:
+    """Bring the stored summary up to date with the rows of ``raw`` loaded since ``loaded_from``.
+
+    An event loaded again may leave one date for another, so the dates of all
+    versions of the newly loaded events are computed anew; other dates keep
+    their stored rows.  The summary is published whole, as it is small.
+    """
+    stored = read_current(spark, table_dir)
+    if stored is None or loaded_from is None:
+        publish_version(daily_summary(normalize_web_events(raw)), table_dir)
+        return
+    loaded = raw.filter(F.col("uuid_ts") >= F.lit(loaded_from).cast("timestamp")).select("id")
+    dates = materialize(raw.join(loaded, "id", "left_semi").select(utc_date("received_at").alias("event_date"))
+                        .distinct(), "summary-dates")
+    touched = raw.withColumn("event_date", utc_date("received_at")).join(dates, "event_date", "left_semi")
+    versions = raw.select("id", "uuid_ts").groupBy("id").agg(F.max("uuid_ts").alias("uuid_ts"))
+    renewed = daily_summary(normalize_web_events(touched.join(versions, ["id", "uuid_ts"], "left_semi")))
+    publish_version(stored.join(dates, "event_date", "left_anti").unionByName(renewed), table_dir)
+
+
+def summary_totals(summary: DataFrame, first: str, last: str) -> DataFrame:
+    """Totals for the dates from ``first`` to ``last``, read from the stored summary alone."""
+    return (summary.filter(F.col("event_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("events", "page_views", "orders", "revenue")]))
+
+
 def sample_visitors(norm: DataFrame, modulus: int = 10) -> DataFrame:
     """Deterministic visitor sample: MD5's first 8 hex digits divisible by ``modulus``."""
     picked = md5_prefix_int("visitor_id", 8) % modulus == 0
@@ -410,16 +461,12 @@ def run_number_sessions_incremental(spark, base):
 
 
 def run_load_incremental_web_events(spark, base):
-    pin_utc(spark)
-    raw = read_table(spark, base, "web_events")
-    cut = F.lit(INCREMENTAL_CUTOFF).cast("timestamp")
-    before = raw.filter(F.col("uuid_ts") < cut)
-    target = normalize_web_events(before).join(
-        latest_loads(before).select(F.col("id").alias("event_id"), F.col("uuid_ts").alias("_loaded_at")).distinct(),
-        "event_id")
-    merged, _ = merge_increment(target, raw)
-    return merged.select("event_id", "event_type", "event_ts", "visitor_id", "user_id", "page_url",
-                         "total_revenue")
+    """Load what had arrived by the cutoff, then merge the later loads into the stored table."""
+    raw = read_table(pin_utc(spark), base, "web_events")
+    table_dir = os.path.join(lake_root(spark), f"web_events-{uuid.uuid4().hex[:12]}")
+    load_incremental(spark, raw.filter(F.col("uuid_ts") < F.lit(INCREMENTAL_CUTOFF).cast("timestamp")), table_dir)
+    return load_incremental(spark, raw, table_dir).select(
+        "event_id", "event_type", "event_ts", "visitor_id", "user_id", "page_url", "total_revenue")
 
 
 def run_weekly_revenue_change(spark, base):
@@ -434,6 +481,15 @@ def run_session_funnel(spark, base):
     return session_funnel(sessionize(_norm(spark, base)))
 
 
+def run_web_daily_summary(spark, base):
+    """Build the summary from what had arrived by the cutoff, then update it with the later loads."""
+    raw = read_table(pin_utc(spark), base, "web_events")
+    table_dir = os.path.join(lake_root(spark), f"web_daily_summary-{uuid.uuid4().hex[:12]}")
+    update_daily_summary(spark, raw.filter(F.col("uuid_ts") < F.lit(INCREMENTAL_CUTOFF).cast("timestamp")), table_dir)
+    update_daily_summary(spark, raw, table_dir, INCREMENTAL_CUTOFF)
+    return read_current(spark, table_dir)
+
+
 def run_sample_visitors(spark, base):
     return sample_visitors(_norm(spark, base))
 
@@ -600,3 +656,10 @@ select session_date, sessions, product_view_sessions, add_to_cart_sessions, chec
   case when sessions > 0 then checkout_sessions / sessions end as session_conversion_rate
 from daily
 """
+
+WEB_DAILY_SUMMARY_SQL = "with " + NORMALIZED_CTE + """
+select event_ts::date as event_date, device_category, count(*) as events,
+  count(*) filter (event_type = 'Page View') as page_views,
+  count(*) filter (event_type = 'order_checkout') as orders, coalesce(sum(total_revenue), 0) as revenue
+from normd group by 1, 2
+"""

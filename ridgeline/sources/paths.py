@@ -18,3 +18,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     files, target = _open(spark, path)
     return files.exists(target) and files.getFileStatus(target).isFile()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if the folder does not exist."""
+    files, target = _open(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(target)] if files.exists(target) else []

@@ -67,3 +67,18 @@ def test_session_funnel_counts_steps_in_order(spark):
     got = {r.session_date: tuple(r)[1:] for r in web.session_funnel(ev).collect()}
     assert got == {dt.date(2024, 5, 1): (4, 3, 2, 2, 2 / 3, 1.0, 0.5),
                    dt.date(2024, 5, 2): (1, 1, 0, 0, 0.0, None, 0.0)}
+
+
+def test_daily_summary_matches_one_built_at_once(spark, sf001):
+    summary = web.run_web_daily_summary(spark, sf001)
+    assert_same(summary, sf001, web.WEB_DAILY_SUMMARY_SQL)
+    totals = web.summary_totals(summary, "2026-02-01", "2026-02-28").first()
+    days = [r for r in summary.collect() if str(r.event_date).startswith("2026-02")]
+    assert (totals.events, totals.revenue) == (sum(r.events for r in days), sum(r.revenue for r in days))
+
+
+def test_incremental_load_publishes_what_a_full_load_gives(spark, sf001):
+    columns = ["event_id", "event_type", "event_ts", "visitor_id", "user_id", "page_url", "total_revenue"]
+    full = web.run_normalize_web_events(spark, sf001).select(*columns)
+    loaded = web.run_load_incremental_web_events(spark, sf001)
+    assert loaded.exceptAll(full).isEmpty() and full.exceptAll(loaded).isEmpty()
