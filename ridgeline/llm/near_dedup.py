@@ -10,10 +10,12 @@ their smallest id.  Among the representatives
    and drops pairs far below the threshold;
 3. the remaining pairs are confirmed on the full shingle sets.
 
-A long list never emits all its pairs: the first pass compares its members
-with the few that share most with the whole list, which links a family of
-copies through its common original.  A second pass then proposes every pair
-whose ends are still in different components.
+A long list never emits all its pairs: the first pass links each member to the
+most similar of the few that share most with the whole list, which joins a
+family of copies through its common original.  A second pass then looks at
+every pair whose ends are still in different components.  It reads wider
+sketches, which hold the whole shingle set of most documents, so it confirms
+their links at once and emits only those that join components.
 
 Steps 1 and 2 rest on chance: a pair just at the threshold can miss all common
 lists (about 2e-6) or be estimated more than four standard errors too low
@@ -35,6 +37,7 @@ from ridgeline.session import materialize
 from ridgeline.sources.tables import read_table
 
 SKETCH = 128
+WIDE = 512
 KEYED = 16
 BLOCK = 1024
 SMALL = 64
@@ -67,6 +70,45 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["doc_id", "n_shingles", "fingerprint", "sketch", "keys"])
 
 
+def _wide_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            part = batch.slice(at, 512)
+            found = [(len(hashes), hashes[:WIDE].tobytes()) for hashes in shingle_sets(part.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([n for n, _ in found], pa.int64()), pa.array([low for _, low in found], pa.binary())],
+                ["doc_id", "n_shingles", "sketch"])
+
+
+def _linked(sets: np.ndarray, sizes: np.ndarray, one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs of whole shingle sets reach the threshold."""
+    out = [np.empty(0, bool)]
+    for at in range(0, len(one), 1024):
+        a, b = one[at:at + 1024], two[at:at + 1024]
+        both = np.sort(np.concatenate((sets[a], sets[b]), axis=1), axis=1)
+        shared = np.sum((both[:, 1:] == both[:, :-1]) & (both[:, 1:] != PAD), axis=1)
+        out.append(100 * shared >= percent * (sizes[a] + sizes[b] - shared))
+    return np.concatenate(out)
+
+
+def _joining(one: np.ndarray, two: np.ndarray, sure: np.ndarray) -> np.ndarray:
+    """Marks the sure links that join labels, and the unsure pairs whose labels these do not join."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = x = parent.get(up, up)
+        return x
+
+    marks = np.zeros(len(one), bool)
+    for i in [*np.flatnonzero(sure).tolist(), *np.flatnonzero(~sure).tolist()]:
+        a, b = root(int(one[i])), root(int(two[i]))
+        marks[i] = a != b
+        if sure[i]:
+            parent[a] = b
+    return marks
+
+
 def _estimate(sketches: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Similarity of sketch pairs: the shared part of the bottom of each union."""
     out = [np.empty(0)]
@@ -96,16 +138,18 @@ def _pair_finder(percent: int, first: bool):
         return np.concatenate(out)
 
     def propose(key: int, ids: np.ndarray, sides: np.ndarray, labels: np.ndarray, sizes: np.ndarray,
-                blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+                blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n = len(ids)
-        sketches = np.full((n, SKETCH), PAD, np.uint64)
+        wide = np.full((n, SKETCH if first else WIDE), PAD, np.uint64)
         for i, blob in enumerate(blobs):
-            sketches[i, :len(blob) // 8] = np.frombuffer(blob, np.uint64)
+            wide[i, :len(blob) // 8] = np.frombuffer(blob, np.uint64)
+        sketches = wide[:, :SKETCH]
         filled = sketches != PAD
         lengths = filled.sum(1)
         hashed = np.zeros((n, WIDTH), np.float32)
         np.add.at(hashed, (np.nonzero(filled)[0], (sketches[filled] % np.uint64(WIDTH)).astype(np.int64)), 1)
-        if first and n > SMALL:  # the members that share most with the whole list
+        long = first and n > SMALL
+        if long:  # the members that share most with the whole list
             rows = np.argsort(-(hashed @ hashed.sum(0)) / lengths, kind="stable")[:PIVOTS]
         else:  # every row outside the list's largest component
             names, of, counts = np.unique(labels, return_inverse=True, return_counts=True)
@@ -118,6 +162,8 @@ def _pair_finder(percent: int, first: bool):
             near &= np.minimum(sizes[some][:, None], sizes) * 100 >= percent * np.maximum(sizes[some][:, None], sizes)
             near &= labels[some][:, None] != labels
             near &= (sides[some][:, None] != sides) | (sides[some][:, None] == 0)
+            if long:  # each member needs one link only
+                near &= np.arange(len(some))[:, None] == np.argmax(np.where(near, shared, -1), axis=0)
             i, j = np.nonzero(near)
             if not first:
                 here = first_common(sketches[some[i], :KEYED], sketches[j, :KEYED]) == key
@@ -127,7 +173,16 @@ def _pair_finder(percent: int, first: bool):
         i, j = np.concatenate(left), np.concatenate(right)
         i, j = np.unique(np.stack([np.minimum(i, j), np.maximum(i, j)]), axis=1)
         keep = _estimate(sketches, i, j) >= least
-        return np.minimum(ids[i], ids[j])[keep], np.maximum(ids[i], ids[j])[keep]
+        i, j = i[keep], j[keep]
+        sure = np.zeros(len(i), bool)
+        if not first:
+            sure = np.maximum(sizes[i], sizes[j]) <= WIDE
+            keep = ~sure
+            keep[sure] = _linked(wide, sizes, i[sure], j[sure], percent)
+            i, j, sure = i[keep], j[keep], sure[keep]
+            keep = _joining(labels[i], labels[j], sure)
+            i, j, sure = i[keep], j[keep], sure[keep]
+        return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), sure
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -139,9 +194,9 @@ def _pair_finder(percent: int, first: bool):
             blobs = table.column("sketch").to_pylist()
             found = [propose(groups[0][a], ids[a:b], sides[a:b], labels[a:b], sizes[a:b], blobs[a:b])
                      for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]) if b - a > 1]
-            a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*found) if found else ([], [])))
-            pairs = np.unique(np.stack([a, b]), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            columns = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*found) if found else ([], [], [])))
+            a, b, sure = np.unique(np.stack(list(columns)), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(sure.astype(bool))], ["a", "b", "sure"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -160,7 +215,7 @@ def _pair_finder(percent: int, first: bool):
 
 
 def _candidates(lists: DataFrame, sketches: DataFrame, percent: int, first: bool) -> DataFrame:
-    """Similar pairs within the inverted lists ``(key, size, doc_id, label)``.
+    """Similar pairs within the inverted lists ``(key, size, doc_id, label)``; ``sure`` ones are confirmed links.
 
     A list longer than a block is dealt into cells of two blocks each, so no
     task ever holds more than two blocks of a list.
@@ -174,7 +229,7 @@ def _candidates(lists: DataFrame, sketches: DataFrame, percent: int, first: bool
              .select("key", F.explode(cells).alias("c"), "doc_id", "label", "n_shingles", "sketch")
              .select("key", "c.cell", "c.side", "doc_id", "label", "n_shingles", "sketch"))
     return (dealt.repartition("key", "cell").sortWithinPartitions("key", "cell")
-            .mapInArrow(_pair_finder(percent, first), "a long, b long").distinct())
+            .mapInArrow(_pair_finder(percent, first), "a long, b long, sure boolean").distinct())
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -235,10 +290,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     labelled = lists.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "key", "size", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     open_lists = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    second = materialize(_candidates(labelled.join(open_lists.select("key"), "key"), vectors, percent, False)
-                         .join(first, ["a", "b"], "left_anti"), "pairs")
+    still_open = materialize(labelled.join(open_lists.select("key"), "key"), "lists")
+    wider = materialize(docs.join(still_open.select("doc_id").distinct(), "doc_id", "left_semi")
+                        .mapInArrow(_wide_sketches, "doc_id long, n_shingles long, sketch binary"), "sketches")
+    second = materialize(_candidates(still_open, wider, percent, False).join(first, ["a", "b"], "left_anti"), "pairs")
     if not second.isEmpty():
-        found = connected_components(links.union(_confirmed(second, docs, percent)))
+        links = links.union(second.filter("sure").select("a", "b")).union(_confirmed(second.filter("not sure"), docs, percent))
+        found = connected_components(links)
 
     return (sketches.select("doc_id", "n_shingles", "fingerprint")
             .join(classes, "fingerprint", "left")

@@ -70,6 +70,16 @@ def test_long_list_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in near_duplicates(spark.createDataFrame(rows, ROW)).collect()} == {0}
 
 
+def test_chains_of_overlapping_texts_are_one_component_each(spark):
+    rng = random.Random(3)
+    rows = []
+    for start, size, step in ((0, 200, 3), (1000, 700, 10)):  # shorter and longer than a wide sketch
+        base = words(rng, size + 150 * step)
+        rows += [(start + i, " ".join(base[i * step:i * step + size]), "x", 1) for i in range(150)]
+    got = near_duplicates(spark.createDataFrame(rows, ROW)).collect()
+    assert {(r.doc_id // 1000 * 1000, r.component_id) for r in got} == {(0, 0), (1000, 1000)} and len(got) == 300
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
     twice = near_duplicates(docs.filter("doc_id in (4, 9)").union(docs.filter("doc_id = 4"))).collect()
