@@ -28,7 +28,7 @@ from ridgeline.llm.suffix_array import repeated_positions
 from ridgeline.session import materialize
 from ridgeline.sources.tables import read_table
 
-GRAM = 32
+GRAM = 128
 PIECE = 1 << 18
 BLOCK = 1 << 20
 

@@ -52,20 +52,37 @@ def _sort_directly(at: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
+def _needed(text: np.ndarray, smaller: np.ndarray, least: int) -> np.ndarray:
+    """Marks suffixes with ``least`` bytes before the next separator, and those that place them."""
+    clear = np.concatenate((np.flatnonzero(text == 0), [len(text)]))
+    begins = np.concatenate(([0], clear[:-1] + 1))
+    some = clear - begins >= least
+    begins, clear = begins[some], clear[some]
+    direct = np.append(np.flatnonzero(smaller), len(text))
+    ends = np.minimum(direct[np.searchsorted(direct, clear - least)] + 1, clear)
+    steps = np.zeros(len(text) + 1, np.int8)
+    steps[begins] += 1
+    steps[ends] -= 1
+    return np.cumsum(steps[:-1], dtype=np.int8) > 0
+
+
+def suffix_array(text: np.ndarray, depth: int, least: int = 1) -> np.ndarray:
     """Positions of ``text`` ordered by the ``depth`` bytes that follow them.
 
     Zero bytes are separators: they are smaller than all others and suffixes
-    that begin with one are left out.
+    that begin with one are left out.  So are suffixes with fewer than
+    ``least`` bytes before the next separator, but for those from which the
+    place of another follows.
     """
     n = len(text)
     words = _words(text)
     after = np.concatenate((text[1:], np.zeros(1, np.uint8)))
     # smaller than the successor: the next different byte is greater
-    change = np.flatnonzero(text != after)
-    nearest = change[np.searchsorted(change, np.arange(n))] if len(change) else np.zeros(n, int)
+    change = np.append(np.flatnonzero(text != after), n - 1)
+    nearest = change[np.searchsorted(change, np.arange(n))]
     smaller = text[nearest] < after[nearest]
-    at = np.flatnonzero(smaller & (text > 0))
+    needed = _needed(text, smaller, least)
+    at = np.flatnonzero(smaller & needed)
     direct = _sort_directly(at, words, depth) if len(at) else at
     ends = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -73,7 +90,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     def induce(placed: np.ndarray) -> np.ndarray:
         """Put the predecessors of ``placed`` that are not smaller into their buckets."""
         before = placed[placed > 0] - 1
-        before = before[~smaller[before] & (text[before] > 0)]
+        before = before[~smaller[before] & needed[before]]
         first = text[before]
         for byte in np.unique(first):
             induced[byte].append(before[first == byte])
@@ -100,7 +117,7 @@ def repeated_positions(text: np.ndarray, length: int) -> np.ndarray:
     Equal strings are neighbours in the suffix array, so a position repeats
     when its common prefix with a neighbour is at least ``length`` long.
     """
-    order = suffix_array(text, length)
+    order = suffix_array(text, length, length)
     clear = np.concatenate((np.flatnonzero(text == 0), [len(text)]))
     room = clear[np.searchsorted(clear, order)] - order
     order = order[room >= length]
