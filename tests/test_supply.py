@@ -103,3 +103,19 @@ def test_stream_ingest_resumes_without_loss(spark, sf0001):
     # every streamed row is a batch row; only events over an hour late may be missing
     assert got.select("event_id", "event_timestamp").subtract(batch.select("event_id", "event_timestamp")).count() == 0
     assert spark.read.parquet(dlq).count() == supply.run_supply_dead_letters(spark, sf0001).count()
+
+
+def test_stream_keeps_events_up_to_an_hour_late(spark, tmp_path):
+    """Made-up orders that arrive in four files, one per micro-batch."""
+    def land(n, event_id, time):
+        event = {**GOOD_ORDER, "event_id": event_id, "event_timestamp": f"2026-01-01T{time}Z"}
+        (spark.createDataFrame([(f"m{n}", json.dumps(event))], "message_id string, data string")
+         .selectExpr("message_id", "timestamp'2026-01-02' as publish_time", "data").coalesce(1).write.mode("append").parquet(str(tmp_path / "in")))
+        stream = message_stream(spark, str(tmp_path / "in"))
+        for query in start_supply_ingest(stream, *(str(tmp_path / x) for x in ("bronze", "dead", "state")), trigger={"availableNow": True}):
+            query.awaitTermination(120)
+
+    for n, (event_id, time) in enumerate([("latest", "12:00:05"), ("late", "11:00:30"), ("late", "11:00:31"), ("too late", "10:00:00")]):
+        land(n, event_id, time)
+    got = [(r.event_id, r._pubsub_message_id) for r in spark.read.parquet(str(tmp_path / "bronze")).collect()]
+    assert sorted(got) == [("late", "m1"), ("latest", "m0")]
