@@ -3,8 +3,9 @@
 Texts are reduced to templates: numbers, names after the start of a sentence
 and units after numbers become typed placeholders, other words are
 lower-cased.  Windows of template words of documents and benchmark items meet
-in a hash join.  An item is in a document when enough of its windows are, and
-when the values behind the placeholders correspond one to one, so a question
+in a hash join.  Where enough windows of an item are in a document, the two
+texts are laid on each other: the document holds the item when the values
+behind the placeholders correspond one to one within a copy, so a question
 asked again with other numbers counts and a chance mix of phrases does not.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import mix, text_bytes, word_hashes
+from ridgeline.session import materialize
 from ridgeline.sources.tables import read_table
 
 WINDOW = 5
@@ -54,59 +56,134 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(number, _number, np.where(unit, _unit, np.where(name, _name, words))), slots, offsets
 
 
+def _windows(words: np.ndarray) -> np.ndarray:
+    """Hash of the window that begins at each word, also where it runs into the next text."""
+    n = max(len(words) - WINDOW + 1, 0)
+    return mix(sum(words[i:n + i] * np.uint64(0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64)) for i in range(WINDOW)))
+
+
 def _window_batches(key: str, keep: np.ndarray | None):
     """Rows for the template windows of each text; ``keep`` marks the hash remainders worth sending."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                words, slots, offsets = templates(part.column("text"))
-                if len(words) < WINDOW:
-                    continue
-                n = len(words) - WINDOW + 1
-                hashes = mix(sum(words[i:n + i] * np.uint64(0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64)) for i in range(WINDOW)))
+                words, _, offsets = templates(part.column("text"))
+                hashes = _windows(words)
                 text = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-                good = text[:n] == text[WINDOW - 1:]
+                good = text[:len(hashes)] == text[WINDOW - 1:]
                 if keep is not None:
                     good &= keep[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
-                spots = np.flatnonzero(good)
-                values = slots[spots[:, None] + np.arange(WINDOW)].view(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(text[:len(hashes)][good])), pa.array(hashes[good].view(np.int64))],
+                                                 [key, "hash"])
+    return run
+
+
+class _Template:
+    """Words, values and windows of one text, and where each window occurs."""
+
+    def __init__(self, words: np.ndarray, slots: np.ndarray):
+        self.slots = slots.tolist()
+        self.windows = _windows(words)
+        self.order = np.argsort(self.windows, kind="stable")
+        self.sorted = self.windows[self.order]
+
+    def places(self, window: np.uint64) -> np.ndarray:
+        return self.order[np.searchsorted(self.sorted, window):np.searchsorted(self.sorted, window, "right")]
+
+
+def _pairs(item: _Template, doc: _Template, i: int, at: int) -> list[tuple[int, int]]:
+    """Values that meet when the item's window ``i`` lies on the document's window ``at``."""
+    return [(a, b) for a, b in zip(item.slots[i:i + WINDOW], doc.slots[at:at + WINDOW]) if a]
+
+
+def _best_copy(item: _Template, doc: _Template) -> tuple[bool, float]:
+    """Whether the best copy of the item has its values too, and the share of the item's distinct windows in it.
+
+    Every place where a window of the item occurs proposes where the copy
+    begins.  Windows exactly in line with that beginning must agree on the
+    values; the others, moved by inserted, missing or reordered words, count at
+    their nearest occurrence where their values fit.
+    """
+    places = {i: at for i, w in enumerate(item.windows) if len(at := doc.places(w))}
+    size = len(np.unique(item.windows))
+    if not places:
+        return False, 0.0
+    most = len({item.windows[i] for i in places}) / size
+    begins, votes = np.unique(np.concatenate([at - i for i, at in places.items()]), return_counts=True)
+    best = (False, 0.0)
+    for begin in begins[np.argsort(-votes, kind="stable")].tolist():
+        near = []
+        for i, at in places.items():
+            k = int(np.searchsorted(at, begin + i))
+            near.append(min((abs(int(p) - begin - i), i, int(p)) for p in at[max(k - 1, 0):k + 1]))
+        there: dict[int, int] = {}
+        back: dict[int, int] = {}
+        found = set()
+        for off, i, at in sorted(near):
+            pairs = _pairs(item, doc, i, at)
+            new, old = dict(pairs), {b: a for a, b in pairs}
+            if all(there.get(a, new[a]) == b and back.get(b, old[b]) == a for a, b in pairs):
+                there |= new
+                back |= old
+                found.add(item.windows[i])
+            elif not off:
+                break
+        else:
+            best = max(best, (all(a == b for a, b in there.items()), len(found) / size))
+            if best == (True, most):
+                break
+    return best
+
+
+def _check_batches(share: float):
+    """Rows for the items that documents hold, out of the candidates in their column ``items``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                part = batch.slice(row, 1)
+                items = part.column("items").flatten()
+                (doc,), candidates = _split(part.column("text")), _split(items.field("text"))
+                copies = [_best_copy(item, doc) for item in candidates]
+                held = [i for i, (_, found) in enumerate(copies) if found >= share]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(key).take(pa.array(text[spots])), pa.array(hashes[spots].view(np.int64)),
-                     pa.array(spots - offsets[text[spots]]), pa.array(list(values), pa.list_(pa.int64()))],
-                    [key, "hash", "at", "slots"])
+                    [pa.array(part.column("doc_id").to_pylist() * len(held), pa.int64()), items.field("item_id").take(pa.array(held, pa.int64())),
+                     pa.array([copies[i][1] for i in held], pa.float64()), pa.array([copies[i][0] for i in held], pa.bool_())],
+                    ["doc_id", "item_id", "share", "verbatim"])
     return run
 
 
+def _split(texts: pa.Array) -> list[_Template]:
+    *words, offsets = templates(texts)
+    return [_Template(*(w[a:b] for w in words)) for a, b in zip(offsets[:-1], offsets[1:])]
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """Pairs of ``docs(doc_id, text)`` and ``benchmark(item_id, text)`` where the document holds the item.
 
     Returns ``doc_id, item_id, share, verbatim``: the share of the item's
-    distinct windows found, at least ``share``, and whether all values agree
-    too.  NULL and empty texts and items under five words match nothing; rows
-    without an id are left out.
+    distinct windows found in its best copy, at least ``share``, and whether
+    all values agree too.  NULL and empty texts and items under five words
+    match nothing; rows without an id are left out.
     """
-    columns = "hash long, at long, slots array<long>"
-    items = (benchmark.filter("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-             .mapInArrow(_window_batches("item_id", None), f"item_id long, {columns}").dropDuplicates(["item_id", "hash"]))
+    texts = (benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+             .withColumn("item", F.xxhash64("item_id", "text")))
+    items = texts.select("item", "text").mapInArrow(_window_batches("item", None), "item long, hash long").distinct()
     # a filter of fixed size: it may let other windows pass, which the join then drops
     bits = items.select(F.pmod(F.conv(F.hex("hash"), 16, 10).cast("decimal(20,0)"), F.lit(FILTER_BITS)).cast("int").alias("b")).distinct().toArrow()
     keep = np.zeros(FILTER_BITS, bool)
     keep[bits.column("b").to_numpy()] = True
-    found = (docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .mapInArrow(_window_batches("doc_id", keep), f"doc_id long, {columns}"))
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("size"))
-    met = (found.withColumnRenamed("slots", "values").drop("at").join(items.drop("at"), "hash")
-           .groupBy("doc_id", "item_id", "hash").agg(F.min_by("slots", "values").alias("slots"), F.min("values").alias("values")))
-    pairs = (met.groupBy("doc_id", "item_id")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "values")))).alias("slots")))
-    used = F.filter("slots", lambda s: s["slots"] != 0)
-    one_to_one = ((F.size(F.array_distinct(F.transform(used, lambda s: s["slots"]))) == F.size(used))
-                  & (F.size(F.array_distinct(F.transform(used, lambda s: s["values"]))) == F.size(used)))
-    return (pairs.join(sizes, "item_id").withColumn("share", F.col("n") / F.col("size"))
-            .filter((F.col("share") >= share) & one_to_one)
-            .select("doc_id", "item_id", "share", F.forall(used, lambda s: s["slots"] == s["values"]).alias("verbatim")))
+    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = docs.mapInArrow(_window_batches("doc_id", keep), "doc_id long, hash long")
+    sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    # values are compared only where enough windows meet at all
+    near = (found.join(items, "hash").distinct().groupBy("doc_id", "item").agg(F.count(F.lit(1)).alias("n"))
+            .join(sizes, "item").filter(F.col("n") / F.col("size") >= share))
+    candidates = materialize(near.join(texts, "item").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("items")), "candidates")
+    return (docs.join(candidates, "doc_id").select("doc_id", "text", "items")
+            .mapInArrow(_check_batches(share), "doc_id long, item_id long, share double, verbatim boolean")
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("verbatim", "share")).alias("best"))
+            .select("doc_id", "item_id", "best.share", "best.verbatim"))
 
 
 def run_contamination(spark: SparkSession, base: str) -> DataFrame:

@@ -119,6 +119,19 @@ def test_contamination_needs_consistent_values(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found) == [(1, 1, True), (2, 1, False)]
 
 
+def test_contamination_pairs_repeated_phrases_by_place(spark):
+    def ask(a, b, c):
+        return f"First put {a} red apples in the box on the left and later put {b} red apples in the box that {c} men carry away"
+
+    items = spark.createDataFrame([(1, ask(12, 7, 3))], "item_id long, text string")
+    numbers = random.Random(4).sample(range(10, 10000), 120)
+    rows = [(i, ask(*numbers[3 * i:3 * i + 3]), "x", 1) for i in range(40)]
+    rows += [(100 + i, f"{text} home. {ask(12, 7, 3)}. {text}", "x", 1) for i, text, *_ in rows]
+    rows += [(200, ask(12, 7, 3).replace("First put", "First now put"), "x", 1), (201, ask(5, 5, 5), "x", 1)]
+    found = {r.doc_id: r.verbatim for r in find_contamination(spark.createDataFrame(rows, ROW), items).collect()}
+    assert found == {i: i >= 100 for i, *_ in rows if i != 201}
+
+
 def test_private_values_get_one_stand_in_each(spark):
     mail, card, ip = "ann.42@mail8.example.com", "4337166598464399", "42.144.35.254"
     rows = [(1, f"to {mail}, {card} from {ip}. Mrs Ann Smith and Mr Smith", "x", 1), (2, f"{mail} again; version 3.", "x", 1),
