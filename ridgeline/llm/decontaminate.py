@@ -1,8 +1,8 @@
 """Find benchmark items inside documents, re-parameterised ones included.
 
-Texts are reduced to templates: numbers, names after the start of a sentence
-and units after numbers become typed placeholders, other words are
-lower-cased.  Windows of template words of documents and benchmark items meet
+Texts are reduced to templates: numbers, names and units after numbers become
+typed placeholders, other words are lower-cased.  A capitalised word that
+begins a sentence is tried both as a name and as another word.  Windows of template words of documents and benchmark items meet
 in a hash join.  Where enough windows of an item are in a document, the two
 texts are laid on each other: the document holds the item when the values
 behind the placeholders correspond one to one within a copy, so a question
@@ -35,8 +35,12 @@ _breaks[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = F
 _number, _name, _unit = mix(np.array([1, 2, 3], np.uint64))
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word hashes, the value behind each placeholder (0 elsewhere) and each text's first word."""
+def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template word hashes, the value behind each placeholder (0 elsewhere) and each text's first word.
+
+    A capitalised word that begins a sentence may be a name or not, so words
+    and values come twice: first as if it were none, then as if it were one.
+    """
     words, offsets = word_hashes(texts, _breaks)
     data, begins = text_bytes(texts)
     gap = _breaks[data]
@@ -51,9 +55,12 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     unit = np.zeros(len(words), bool)
     unit[1:] = number[:-1] & ~sentence[1:]
     unit &= units[np.minimum(np.searchsorted(units, words), len(units) - 1)] == words
-    name = (first >= 65) & (first <= 90) & ~sentence
-    slots = np.where(number | name | unit, words, np.uint64(0))
-    return np.where(number, _number, np.where(unit, _unit, np.where(name, _name, words))), slots, offsets
+    capital = (first >= 65) & (first <= 90)
+    out = []
+    for name in (capital & ~sentence, capital):
+        out += [np.where(number, _number, np.where(name & ~unit, _name, np.where(unit, _unit, words))),
+                np.where(number | name | unit, words, np.uint64(0))]
+    return *out, offsets
 
 
 def _windows(words: np.ndarray) -> np.ndarray:
@@ -63,38 +70,47 @@ def _windows(words: np.ndarray) -> np.ndarray:
 
 
 def _window_batches(key: str, keep: np.ndarray | None):
-    """Rows for the template windows of each text; ``keep`` marks the hash remainders worth sending."""
+    """Rows for both readings of the template windows of each text; ``keep`` marks the hash remainders worth sending.
+
+    ``window`` is the reading without names at the start of sentences.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                words, _, offsets = templates(part.column("text"))
-                hashes = _windows(words)
+                words, _, named, _, offsets = templates(part.column("text"))
+                windows, others = _windows(words), _windows(named)
                 text = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-                good = text[:len(hashes)] == text[WINDOW - 1:]
-                if keep is not None:
-                    good &= keep[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(text[:len(hashes)][good])), pa.array(hashes[good].view(np.int64))],
-                                                 [key, "hash"])
+                whole = text[:len(windows)] == text[WINDOW - 1:]
+                for hashes, good in ((windows, whole), (others, whole & (others != windows))):
+                    if keep is not None:
+                        good = good & keep[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(key).take(pa.array(text[:len(windows)][good])), pa.array(windows[good].view(np.int64)),
+                         pa.array(hashes[good].view(np.int64))], [key, "window", "hash"])
     return run
 
 
 class _Template:
-    """Words, values and windows of one text, and where each window occurs."""
+    """Words, values and windows of one text in both readings, and where each window occurs."""
 
-    def __init__(self, words: np.ndarray, slots: np.ndarray):
-        self.slots = slots.tolist()
-        self.windows = _windows(words)
-        self.order = np.argsort(self.windows, kind="stable")
-        self.sorted = self.windows[self.order]
+    def __init__(self, words: np.ndarray, slots: np.ndarray, named: np.ndarray, named_slots: np.ndarray):
+        self.words, self.slots, self.named_slots = words.tolist(), slots.tolist(), named_slots.tolist()
+        self.windows, self.named = _windows(words), _windows(named)
+        self.orders = [np.argsort(w, kind="stable") for w in (self.windows, self.named)]
+        self.sorted = [w[order] for w, order in zip((self.windows, self.named), self.orders)]
 
-    def places(self, window: np.uint64) -> np.ndarray:
-        return self.order[np.searchsorted(self.sorted, window):np.searchsorted(self.sorted, window, "right")]
+    def places(self, item: _Template, i: int) -> np.ndarray:
+        """Where the item's window ``i`` occurs in either reading."""
+        return np.union1d(*[order[np.searchsorted(w, window):np.searchsorted(w, window, "right")]
+                            for w, order, window in zip(self.sorted, self.orders, (item.windows[i], item.named[i]))])
 
 
 def _pairs(item: _Template, doc: _Template, i: int, at: int) -> list[tuple[int, int]]:
     """Values that meet when the item's window ``i`` lies on the document's window ``at``."""
-    return [(a, b) for a, b in zip(item.slots[i:i + WINDOW], doc.slots[at:at + WINDOW]) if a]
+    pairs = [(item.slots[a], doc.slots[b]) if item.words[a] == doc.words[b] else (item.named_slots[a], doc.named_slots[b])
+             for a, b in zip(range(i, i + WINDOW), range(at, at + WINDOW))]
+    return [(a, b) for a, b in pairs if a]
 
 
 def _best_copy(item: _Template, doc: _Template) -> tuple[bool, float]:
@@ -102,10 +118,11 @@ def _best_copy(item: _Template, doc: _Template) -> tuple[bool, float]:
 
     Every place where a window of the item occurs proposes where the copy
     begins.  Windows exactly in line with that beginning must agree on the
-    values; the others, moved by inserted, missing or reordered words, count at
-    their nearest occurrence where their values fit.
+    values; the others, moved by inserted, missing or reordered words or with a
+    possible name at the start of a sentence, count at their nearest occurrence
+    where their values fit.
     """
-    places = {i: at for i, w in enumerate(item.windows) if len(at := doc.places(w))}
+    places = {i: at for i in range(len(item.windows)) if len(at := doc.places(item, i))}
     size = len(np.unique(item.windows))
     if not places:
         return False, 0.0
@@ -116,18 +133,18 @@ def _best_copy(item: _Template, doc: _Template) -> tuple[bool, float]:
         near = []
         for i, at in places.items():
             k = int(np.searchsorted(at, begin + i))
-            near.append(min((abs(int(p) - begin - i), i, int(p)) for p in at[max(k - 1, 0):k + 1]))
+            near.append(min((abs(int(p) - begin - i), bool(item.windows[i] != doc.windows[p]), i, int(p)) for p in at[max(k - 1, 0):k + 1]))
         there: dict[int, int] = {}
         back: dict[int, int] = {}
         found = set()
-        for off, i, at in sorted(near):
+        for off, guessed, i, at in sorted(near):
             pairs = _pairs(item, doc, i, at)
             new, old = dict(pairs), {b: a for a, b in pairs}
             if all(there.get(a, new[a]) == b and back.get(b, old[b]) == a for a, b in pairs):
                 there |= new
                 back |= old
                 found.add(item.windows[i])
-            elif not off:
+            elif not off and not guessed:
                 break
         else:
             best = max(best, (all(a == b for a, b in there.items()), len(found) / size))
@@ -168,16 +185,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     """
     texts = (benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
              .withColumn("item", F.xxhash64("item_id", "text")))
-    items = texts.select("item", "text").mapInArrow(_window_batches("item", None), "item long, hash long").distinct()
+    items = texts.select("item", "text").mapInArrow(_window_batches("item", None), "item long, window long, hash long").distinct()
     # a filter of fixed size: it may let other windows pass, which the join then drops
     bits = items.select(F.pmod(F.conv(F.hex("hash"), 16, 10).cast("decimal(20,0)"), F.lit(FILTER_BITS)).cast("int").alias("b")).distinct().toArrow()
     keep = np.zeros(FILTER_BITS, bool)
     keep[bits.column("b").to_numpy()] = True
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = docs.mapInArrow(_window_batches("doc_id", keep), "doc_id long, hash long")
-    sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    found = docs.mapInArrow(_window_batches("doc_id", keep), "doc_id long, window long, hash long").drop("window")
+    sizes = items.groupBy("item").agg(F.countDistinct("window").alias("size"))
     # values are compared only where enough windows meet at all
-    near = (found.join(items, "hash").distinct().groupBy("doc_id", "item").agg(F.count(F.lit(1)).alias("n"))
+    near = (found.join(items, "hash").select("doc_id", "item", "window").distinct().groupBy("doc_id", "item").agg(F.count(F.lit(1)).alias("n"))
             .join(sizes, "item").filter(F.col("n") / F.col("size") >= share))
     candidates = materialize(near.join(texts, "item").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("items")), "candidates")
     return (docs.join(candidates, "doc_id").select("doc_id", "text", "items")

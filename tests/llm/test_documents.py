@@ -132,6 +132,18 @@ def test_contamination_pairs_repeated_phrases_by_place(spark):
     assert found == {i: i >= 100 for i, *_ in rows if i != 201}
 
 
+def test_contamination_sees_names_that_begin_sentences(spark):
+    def ask(a, b, m, n):
+        return f"{a} has {m} apples. {b} has {n} apples. How many apples do {a} and {b} have together?"
+
+    items = spark.createDataFrame([(1, ask("Tom", "Ann", 12, 5)), (2, "What is the capital of the old land? Which river runs through it?")],
+                                  "item_id long, text string")
+    rows = [(1, ask("Bob", "Eve", 31, 8), "x", 1), (2, "so " + ask("Tom", "Ann", 12, 5), "x", 1), (3, ask("Bob", "Bob", 31, 31), "x", 1),
+            (4, "what is the capital of the old land? which river runs through it?", "x", 1)]
+    found = find_contamination(spark.createDataFrame(rows, ROW), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found) == [(1, 1, False), (2, 1, True), (4, 2, True)]
+
+
 def test_private_values_get_one_stand_in_each(spark):
     mail, card, ip = "ann.42@mail8.example.com", "4337166598464399", "42.144.35.254"
     rows = [(1, f"to {mail}, {card} from {ip}. Mrs Ann Smith and Mr Smith", "x", 1), (2, f"{mail} again; version 3.", "x", 1),
