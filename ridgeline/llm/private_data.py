@@ -4,8 +4,10 @@ Email addresses, IPv4 addresses, phone and payment card numbers, access keys,
 passwords, tokens and titled names are found by pattern.  Each distinct value
 gets one stand-in, derived from a secret key, everywhere in the corpus: letters
 stay letters of the same case, digits stay digits, separators stay, addresses
-remain valid, card numbers keep their issuer digit and check digit, and names
-keep the gender that their title shows.  Values whose stand-ins collide with
+remain valid, card numbers keep their issuer digit and check digit, and given
+names keep the gender that a title shows.  Each word of a name has its own
+stand-in, which also replaces the document's other mentions of that word, with
+or without a title.  Values whose stand-ins collide with
 each other or with a real value are derived again until all are distinct.
 
 Everything runs as DataFrame expressions.
@@ -21,6 +23,13 @@ from pyspark.sql import functions as F
 from ridgeline.session import materialize
 from ridgeline.sources.tables import read_table
 
+#: titles before names; the first ones show a woman
+WOMEN = "Mrs|Ms|Miss|Sra|Srta|Señora|Señorita|Frau|Mme|Mlle|Madame|Mademoiselle"
+TITLES = WOMEN + "|Mr|Sr|Señor|Herr|Monsieur|Dr|Dra|Doctor|Prof|Professor"
+_WORD = r"\p{Lu}\p{Ll}+"
+_NAME = rf"(?!(?:{TITLES})\b){_WORD}(?: (?!(?:{TITLES})\b){_WORD}){{0,2}}"
+#: a word that may mention a name found elsewhere in the document
+MENTION = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++(?![\p{L}\p{N}])"
 #: kinds of private values in the order in which they are tried at a position
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)+",
@@ -30,7 +39,7 @@ PATTERNS = {
     "card": r"(?<!\d)[3-6]\d{3}(?:[ \-]?\d{4}){3}(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ \-.]?)?\(\d{2,4}\)[ \-.]?\d{3,4}[ \-.]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ \-.]?\d{2,4}){3,4}(?!\d)"
              r"|(?<![\w.\-])\d{3}[\-.]\d{3}[\-.]\d{4}(?![\w\-])",
-    "name": r"(?<=\b(?:Mr|Mrs|Ms|Sr|Sra|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora)\.? )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){0,2}",
+    "name": rf"(?<=\b(?:{TITLES})\.? ){_NAME}",
 }
 #: given names for stand-ins, by the gender that a title shows
 MALE = "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Marco Nils Oscar Paul Rafael Simon Tomas Victor".split()
@@ -38,7 +47,7 @@ FEMALE = "Alma Berta Clara Diana Elena Frida Greta Helena Irene Julia Karin Laur
 
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: a text without any of these and without digits holds no private value
-HINTS = ["@", "=", "Mr", "Ms", "Sr", "Herr", "Frau", "Mme", "Monsieur", "Madame", "Señor", "AKIA", "ASIA"]
+HINTS = ["@", "=", "AKIA", "ASIA", *TITLES.split("|")]
 _KINDS = [("email", r"^[^@\s]+@[^@\s]+$"), ("access_key", r"^(?:AKIA|ASIA)[A-Z0-9]{16}$"), ("ip", r"^\d+(?:\.\d+){3}$"),
           ("card", r"^[3-6]\d{3}(?:[ \-]?\d{4}){3}$"), ("phone", r"^[+(\d][\d() .\-]+$"), ("name", r"^\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){0,2}$")]
 
@@ -71,25 +80,25 @@ def _with_check_digit(number: Column) -> Column:
 
 
 def _derive(values: DataFrame, key: str) -> DataFrame:
-    """Stand-in for each ``value`` of ``kind`` and ``gender`` at its current ``attempt``.
+    """Stand-in for each ``value`` of ``kind`` at its current ``attempt``; ``gender`` is set for given names only.
 
     A value has a part that stays before and after the part that changes.
-    Later attempts add digits, so even short values end up distinct.
+    Later attempts add digits, letters in surnames and further names in given
+    names, so even short values end up distinct.
     """
     value, kind, attempt = F.col("value"), F.col("kind"), F.col("attempt").cast("string")
-    before = (F.when(kind == "access_key", "^.{4}").when(kind == "card", "^.").when(kind == "phone", r"^(?:\+\d{1,3})?")
-              .when(kind == "name", r"^(?:.* )?").otherwise("^"))
+    before = (F.when(kind == "access_key", "^.{4}").when(kind == "card", "^.").when(kind == "phone", r"^(?:\+\d{1,3})?").otherwise("^"))
     after = F.when(kind == "email", r"(?:\.[^.@]+)+$").otherwise("$")
     parts = values.withColumn("before", F.coalesce(F.regexp_substr(value, before), F.lit(""))).withColumn("after", F.coalesce(F.regexp_substr(value, after), F.lit("")))
     body = F.concat(F.expr("substring(value, length(before) + 1, length(value) - length(before) - length(after))"),
-                    F.repeat(F.lit("0"), (F.col("attempt") / 4).cast("int")))
-    seed = F.concat_ws("\x1f", F.when(kind == "name", F.element_at(F.split(value, " "), -1)).otherwise(F.lower(value)), attempt)
-    given = F.element_at(F.when(F.col("gender") == "f", F.array(*map(F.lit, FEMALE))).otherwise(F.array(*map(F.lit, MALE))),
-                         _draw(key, F.col("before"), 0, len(MALE)) + 1)
+                    F.repeat(F.when(kind == "name", "a").otherwise("0"), (F.col("attempt") / 4).cast("int")))
+    seed = F.concat_ws("\x1f", F.lower(value), attempt)
+    names = F.when(F.col("gender") == "f", F.array(*map(F.lit, FEMALE))).otherwise(F.array(*map(F.lit, MALE)))
+    given = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), F.col("attempt")),
+                                               lambda i: F.element_at(names, _draw(key, seed, i, len(MALE)) + 1)), ""))
     address = F.array_join(F.transform(F.array(*map(F.lit, (223, 254, 254, 254))), lambda limit, i: (_draw(key, seed, i, limit) + 1).cast("string")), ".")
-    drawn = F.when(kind == "ip", address).otherwise(F.concat(
-        F.when((kind == "name") & (F.col("before") != ""), F.concat(given, F.lit(" "))).otherwise(F.col("before")),
-        _same_shape(key, seed, body), F.col("after")))
+    drawn = F.when(kind == "ip", address).when(F.col("gender").isNotNull(), given).otherwise(
+        F.concat(F.col("before"), _same_shape(key, seed, body), F.col("after")))
     checked = F.transform(F.array(drawn), lambda n: F.when(kind == "card", _with_check_digit(n)).otherwise(n))
     return parts.withColumn("stand_in", checked[0]).drop("before", "after")
 
@@ -109,8 +118,14 @@ def stand_ins(values: DataFrame, key: str) -> DataFrame:
         current = materialize(marked.filter("not again").select(*current.columns).unionByName(again), "stand-ins")
 
 
+def _replace_words(text: Column, new: Column) -> Column:
+    """The text with each word that has an entry in the map ``new`` replaced by it."""
+    return F.array_join(F.zip_with(F.split(text, MENTION, -1), F.regexp_extract_all(text, F.lit(MENTION), F.lit(0)),
+                                   lambda other, word: F.concat(other, F.coalesce(F.element_at(new, word), word, F.lit("")))), "")
+
+
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with private values in ``text`` replaced and the new column ``n_private``.
+    """``docs`` with private values in ``text`` replaced and their number in the new column ``n_private``.
 
     All other columns and all rows stay, repeated ones included.  NULL and
     empty texts stay as they are.
@@ -124,18 +139,29 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     kind = F.lit("secret")
     for name, pattern in reversed(_KINDS):
         kind = F.when(F.col("value").rlike(pattern), name).otherwise(kind)
-    female = F.regexp_extract_all("text", F.lit(r"\b(?:Mrs|Ms|Sra|Frau|Mme|Madame|Señora)\.? (\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){0,2})"), F.lit(1))
-    spots = marked.filter(F.size(own) > 0).select(row, F.explode(own).alias("value"), female.alias("women"))
-    values = (spots.groupBy("value").agg(F.max(F.array_contains("women", F.col("value"))).alias("w"))
-              .select("value", kind.alias("kind"), F.when(F.col("w"), "f").otherwise("m").alias("gender")))
+    female = F.regexp_extract_all("text", F.lit(rf"\b(?:{WOMEN})\.? (?:(?:{TITLES})\.? )*({_NAME})"), F.lit(1))
+    words = F.when(F.col("full").rlike(dict(_KINDS)["name"]), F.split("full", " ")).otherwise(F.array("full"))
+    parts = F.transform(words, lambda word, i: F.struct(word.alias("value"), (i < F.size(words) - 1).alias("given")))
+    spots = (marked.filter(F.size(own) > 0).select(row, F.explode(own).alias("full"), female.alias("women"))
+             .select(row, F.array_contains("women", F.col("full")).alias("woman"), F.inline(parts)))
+    values = (spots.groupBy("value").agg(F.max("given").alias("given"), F.max(F.col("given") & F.col("woman")).alias("woman"))
+              .select("value", kind.alias("kind"), F.when(F.col("woman"), "f").when(F.col("given"), "m").alias("gender")))
     chosen = stand_ins(values, key)
-    by_row = (spots.select(row, "value").distinct().join(chosen.select("value", "stand_in"), "value")
-              .groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct("value", "stand_in"))).alias("_stand_ins")))
+    by_row = (spots.select(row, "value").distinct().join(chosen.select("value", "stand_in", "kind"), "value")
+              .groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct("value", "stand_in"))).alias("_stand_ins"),
+                                F.max(F.col("kind") == "name").alias("_named")))
+    new, named = F.col("_stand_ins"), F.col("_named")
     rest = F.split("text", ANY, -1)
-    replaced = F.array_join(F.zip_with(rest, F.transform(own, lambda v: F.element_at("_stand_ins", v)),
-                                       lambda text, new: F.concat(text, F.coalesce(new, F.lit("")))), "")
-    changed = (marked.join(by_row, row, "left").withColumn("text", F.when(F.size(own) > 0, replaced).otherwise(F.col("text")))
-               .withColumn("n_private", F.size(own)).select(*docs.columns, "n_private"))
+    replaced = F.array_join(F.zip_with(
+        F.when(named, F.transform(rest, lambda text: _replace_words(text, new))).otherwise(rest),
+        F.transform(own, lambda v: F.coalesce(F.element_at(new, v), _replace_words(v, new))),
+        lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
+    mentions = F.aggregate(rest, F.lit(0), lambda n, text: n + F.size(F.filter(
+        F.regexp_extract_all(text, F.lit(MENTION), F.lit(0)), lambda word: F.element_at(new, word).isNotNull())))
+    changed = (marked.join(by_row, row, "left")
+               .withColumn("n_private", F.size(own) + F.when(named, mentions).otherwise(0))
+               .withColumn("text", F.when(F.size(own) > 0, replaced).otherwise(F.col("text")))
+               .select(*docs.columns, "n_private"))
     return docs.filter(~hinted).withColumn("n_private", F.lit(0)).unionByName(changed)
 
 

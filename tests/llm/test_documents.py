@@ -160,6 +160,19 @@ def test_private_values_get_one_stand_in_each(spark):
     assert next(r.text for r in got if r.doc_id is None) == new_ip
 
 
+def test_names_are_replaced_at_every_mention(spark):
+    # people and sentences are made up for this test
+    rows = [(1, "Smith rang. Mrs Ann Smith called. Smith paid; Ann Smith's bill, said Ann. Smithson and smith stay.", "x", 1),
+            (2, "Herr Dr. Weber, Prof Olga Li, Miss Jones and Dr Smith met. Weber, Li and Jones left Smith.", "x", 1),
+            (3, "Smith without a title", "x", 1)]
+    got = {r.doc_id: r for r in replace_private_data(spark.createDataFrame(rows, ROW), "test key").collect()}
+    one = re.fullmatch(r"(\w+) rang\. Mrs (\w+) \1 called\. \1 paid; \2 \1's bill, said \2\. Smithson and smith stay\.", got[1].text)
+    two = re.fullmatch(r"Herr Dr\. (\w+), Prof (\w+) (\w+), Miss (\w+) and Dr (\w+) met\. \1, \3 and \4 left \5\.", got[2].text)
+    assert one and two and two[5] == one[1]
+    assert not {*one.groups(), *two.groups()} & {"Smith", "Ann", "Weber", "Olga", "Li", "Jones"}
+    assert (got[1].n_private, got[2].n_private, got[3].n_private) == (6, 8, 0) and got[3].text == rows[2][1]
+
+
 def test_search_scores_match_brute_force(spark):
     rng = random.Random(8)
     texts = {i: " ".join(f"t{int(rng.paretovariate(0.6))}" for _ in range(rng.randint(1, 60))) for i in range(300)} | {300: None, 301: ""}
