@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    return one_row_per_id(drop_documents(docs, near_duplicates(docs).filter("not kept")))
+    return one_row_per_id(drop_documents(docs, near_duplicates(docs, percent=80).filter("not kept")))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
