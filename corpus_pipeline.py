@@ -39,8 +39,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> Da
 def weigh_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents with the rate at which to draw them; a rate of zero drops a document."""
     model = fit_domains(docs, labelled_domains(docs, read_table(spark, base, "labels")), list(TARGETS))
-    rates = mixing_rates(docs.filter("doc_id is not null"), model, TARGETS).dropDuplicates(["doc_id"])
-    return docs.join(rates.filter("rate > 0").select("doc_id", "domain", "rate"), "doc_id")
+    return mixing_rates(docs, model, TARGETS, keep=docs.columns).filter("rate > 0").select(*docs.columns, "domain", "rate")
 
 
 STAGES = [

@@ -10,12 +10,13 @@ aggregation over the distinct chances.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from ridgeline.llm.hashing import word_hashes
 from ridgeline.llm.quality import text_statistics
@@ -85,8 +86,9 @@ def _rate(steps: list[np.ndarray]) -> Column:
     return F.aggregate(moves, rate, move)
 
 
-def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], rounds: int = 12) -> DataFrame:
-    """``doc_id, domain, tokens, chances, rate`` for each row of ``docs(doc_id, text)``.
+def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float], rounds: int = 12,
+                 keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``domain, tokens, chances, rate`` for each row of ``docs``, whose column ``text`` is read.
 
     ``domain`` is the likeliest one.  Texts without words have no tokens and
     do not affect the fit.  A domain that no document belongs to cannot meet
@@ -99,11 +101,12 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 chances, tokens = shared.value.chances(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([names[i] for i in chances.argmax(1)]), pa.array(tokens),
-                                                  pa.array(list(chances), pa.list_(pa.float64()))], ["doc_id", "domain", "tokens", "chances"])
+                yield pa.RecordBatch.from_arrays(
+                    [*map(part.column, keep), pa.array([names[i] for i in chances.argmax(1)]), pa.array(tokens),
+                     pa.array(list(chances), pa.list_(pa.float64()))], [*keep, "domain", "tokens", "chances"])
 
-    belongs = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                          .mapInArrow(run, "doc_id long, domain string, tokens long, chances array<double>"), "domains")
+    schema = docs.select(*keep).schema.add("domain", "string").add("tokens", "long").add("chances", ArrayType(DoubleType()))
+    belongs = materialize(docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema), "domains")
     cells = materialize(belongs.groupBy("chances").agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     want = np.array(list(targets.values())) / sum(targets.values()) * total
@@ -130,4 +133,4 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def run_mixing(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     model = fit_domains(docs, labelled_domains(docs, read_table(spark, base, "labels")), list(TARGETS))
-    return mixing_rates(docs, model, TARGETS)
+    return mixing_rates(docs.withColumn("doc_id", F.col("doc_id").cast("long")), model, TARGETS)
