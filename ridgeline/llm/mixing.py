@@ -3,9 +3,8 @@
 A document can belong to several domains: a classifier trained on labelled
 rows gives its chance of each.  Projected gradient steps then fit one
 nonnegative rate per document, the number of times that training should see
-it, so that the expected tokens of every domain meet their target.  Documents
-with equal domain chances always have equal rates, so each step is one small
-aggregation over the distinct chances.
+it, so that the expected tokens of every domain meet their target.  Each step
+is one aggregation over the domain chances of all documents.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from ridgeline.session import materialize
 from ridgeline.sources.tables import read_table
 
 WORDS = 1024
-LEVELS = 32
 #: share of all tokens that each domain should have
 TARGETS = {"en": 0.45, "fr": 0.2, "de": 0.15, "es": 0.15, "junk": 0.05}
 
@@ -60,7 +58,7 @@ class DomainModel:
 
     def chances(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         x, tokens = _features(texts)
-        return np.round(self._chances(x) * LEVELS) / LEVELS, tokens
+        return self._chances(x), tokens
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], sample: int = 4000) -> DomainModel:
@@ -107,7 +105,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
 
     schema = docs.select(*keep).schema.add("domain", "string").add("tokens", "long").add("chances", ArrayType(DoubleType()))
     belongs = materialize(docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema), "domains")
-    cells = materialize(belongs.groupBy("chances").agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
+    cells = belongs.select("chances", F.col("tokens").cast("double").alias("tokens"))
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     want = np.array(list(targets.values())) / sum(targets.values()) * total
     steps: list[np.ndarray] = []

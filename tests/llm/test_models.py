@@ -88,6 +88,21 @@ def test_rates_meet_the_targets(spark):
     assert tokens / sum(r.tokens for r in rows) == pytest.approx([0.5, 0.5], abs=0.01)
 
 
+class FixedChances:
+    """Stands for a trained model that gives most texts a small chance of the second domain."""
+
+    def chances(self, texts):
+        rare = np.array([0.01 if t == "a" else 0.3 for t in texts.to_pylist()])
+        return np.column_stack((1 - rare, rare)), np.ones(len(texts), int)
+
+
+def test_small_chances_count_towards_their_target(spark):
+    docs = spark.createDataFrame([(i, "b" if i % 20 == 0 else "a") for i in range(400)], "doc_id long, text string")
+    rows = mixing_rates(docs, FixedChances(), {"common": 0.95, "rare": 0.05}).collect()
+    rare = sum(r.rate * (0.01 if r.doc_id % 20 else 0.3) for r in rows)
+    assert rare / len(rows) == pytest.approx(0.05, abs=1e-5)
+
+
 PAGE = """<html><head><title>Title</title></head><body><header><h1>Site</h1><nav><a href=x>Home</a></nav></header>
 <div class="cookie-banner">We use cookies on this site.</div><main><article><h1>News</h1><p>First <a href=y>link</a> &amp;  more
 text to read.</p><div class="advertisement"><p>Buy now!</p></div><p>Second.</p><section class="comments"><h2>Comments</h2>
