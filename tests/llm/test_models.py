@@ -8,7 +8,7 @@ import pytest
 
 from ridgeline.llm.chat_format import escape, format_windows, read_turns, unescape
 from ridgeline.llm.html_text import content_model, extract_main_text
-from ridgeline.llm.mixing import fit_domains, mixing_rates
+from ridgeline.llm.mixing import DomainModel, fit_domains, mixing_rates
 from ridgeline.llm.quality import isotonic
 from ridgeline.llm.toxicity import Network, drop_toxic, fit_toxicity, score_toxicity
 
@@ -88,19 +88,10 @@ def test_rates_meet_the_targets(spark):
     assert tokens / sum(r.tokens for r in rows) == pytest.approx([0.5, 0.5], abs=0.01)
 
 
-class FixedChances:
-    """Stands for a trained model that gives most texts a small chance of the second domain."""
-
-    def chances(self, texts):
-        rare = np.array([0.01 if t == "a" else 0.3 for t in texts.to_pylist()])
-        return np.column_stack((1 - rare, rare)), np.ones(len(texts), int)
-
-
-def test_small_chances_count_towards_their_target(spark):
-    docs = spark.createDataFrame([(i, "b" if i % 20 == 0 else "a") for i in range(400)], "doc_id long, text string")
-    rows = mixing_rates(docs, FixedChances(), {"common": 0.95, "rare": 0.05}).collect()
-    rare = sum(r.rate * (0.01 if r.doc_id % 20 else 0.3) for r in rows)
-    assert rare / len(rows) == pytest.approx(0.05, abs=1e-5)
+def test_small_chances_are_not_rounded_away():
+    texts = pa.array(["le la les un " * 5, "the of and to " * 5] * 20)
+    chances, _ = DomainModel(texts, np.arange(40) % 2, 2).chances(texts)
+    assert 0 < chances.min() < 1 / 64 and chances.sum(1) == pytest.approx(np.ones(40))
 
 
 PAGE = """<html><head><title>Title</title></head><body><header><h1>Site</h1><nav><a href=x>Home</a></nav></header>
