@@ -24,3 +24,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies in a folder; none if the folder does not exist."""
     files, target = _open(spark, path)
     return [entry.getPath().getName() for entry in files.listStatus(target)] if files.exists(target) else []
+
+
+def size_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files under ``path`` and their bytes."""
+    files, target = _open(spark, path)
+    summary = files.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ridgeline.sources.paths import is_file
+
 
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
@@ -21,6 +23,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def stream_table(spark: SparkSession, base: str, name: str, files_per_trigger: int) -> DataFrame:
+    """The raw table ``name`` as a stream of its files, a folder of them or a single one."""
+    path = table_path(base, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_trigger)
+    if is_file(spark, path):  # streams watch folders; admit only this name
+        path, only = os.path.split(path)
+        reader = reader.option("pathGlobFilter", only)
+    return reader.parquet(path)
+
+
 def scan_parquet(spark: SparkSession, path: str, partition: dict | None = None,
                  merge_schema: bool = False) -> DataFrame:
     """Parquet dataset, optionally one Hive partition (``{"dt": "2026-03-31"}``).
