@@ -78,10 +78,11 @@ def _hash_words(data: np.ndarray, space: np.ndarray, affix: int = 0) -> tuple[np
     return starts, run(starts, ends)
 
 
-def word_hashes(texts: pa.Array, breaks: np.ndarray = _space, affix: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, breaks: np.ndarray = _space, affix: int = 0, letters: np.ndarray = _lower) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts``, and the index of each text's first word (n + 1 indices).
 
-    ``breaks`` marks the bytes between words, blanks among them.  With
+    ``breaks`` marks the bytes between words, blanks among them; ``letters``
+    gives the byte that each byte counts as.  With
     ``affix``, each word has three hashes: its own and those of its first and
     last ``affix`` bytes.  Long inputs are hashed in pieces that end at white space, so memory stays
     a small multiple of the text itself.
@@ -98,7 +99,7 @@ def word_hashes(texts: pa.Array, breaks: np.ndarray = _space, affix: int = 0) ->
                 space = breaks[piece]
                 last = int(np.argmax(space))
             piece, space = piece[:last + 1], space[:last + 1]
-        s, h = _hash_words(_lower[piece], space, affix)
+        s, h = _hash_words(letters[piece], space, affix)
         starts.append(s + at)
         hashes.append(h)
         at += len(piece)
