@@ -73,6 +73,22 @@ def running_sums(df: DataFrame, keys: list[str], order: list[Column], ts: str, v
             .drop(*[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values]))
 
 
+def next_value(df: DataFrame, keys: list[str], ts: str, value: str, name: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``name``: the nearest non-NULL ``value`` of the same key at a strictly later ``ts``; NULL if none follows.
+
+    Of several values at that time it is the greatest.  Values are carried back over any number of chunks.
+    """
+    d = (df if CHUNK in df.columns else with_chunk(df, ts, chunk_seconds)).withColumn("_at", F.unix_micros(ts))
+    found = F.when(F.col(value).isNotNull(), F.struct(-F.col("_at"), F.col(value).alias("v")))
+    # the greatest struct has the least time, so a running maximum from the end keeps the nearest value
+    later = Window.partitionBy(*keys, CHUNK).orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.desc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = d.groupBy(*keys, CHUNK).agg(F.max(found).alias("_first"))
+    carry = per_chunk.select(*keys, CHUNK, F.max("_first").over(after).alias("_carry"))
+    local = d.withColumn(name, F.max(found).over(later))
+    return local.join(carry, keys + [CHUNK], "left").withColumn(name, F.coalesce(name, "_carry")["v"]).drop("_carry", "_at", CHUNK)
+
+
 def dense_sequence(df: DataFrame, keys: list[str], order: list[Column], ts: str, name: str,
                    chunk_seconds: int = 3600) -> DataFrame:
     """Number each key's rows 1..n in ``order`` (row_number without a hot task)."""
