@@ -1,6 +1,6 @@
-"""Sentiment of product reviews, measured against their star ratings.
+"""Product reviews: their sentiment against their star ratings, and the purchases behind them.
 
-The classifier is a naive Bayes model over the words of all other reviews:
+The sentiment classifier is a naive Bayes model over the words of all other reviews:
 word counts per label are summed once, and each review's own words and label
 are taken out again before it is scored, so no review helps to label itself.
 """
@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions.time import utc_date
+from ridgeline.operators.matching import take_latest_free
+from ridgeline.plans.medallion import silver_crm_sales
+from ridgeline.session import pin_utc
 from ridgeline.sources.tables import read_table
 
 LABELS = ["POSITIVE", "NEGATIVE", "NEUTRAL"]
@@ -69,5 +73,19 @@ def sentiment_accuracy(classified: DataFrame) -> DataFrame:
                               for name, d in (("precision", "predicted"), ("recall", "reviews"))])
 
 
+def verified_reviews(reviews: DataFrame, sales: DataFrame) -> DataFrame:
+    """Reviews with the sales line they are about: the customer's latest earlier purchase of the product not yet reviewed."""
+    columns = ["review_id", "customer_id", "product_number", "rating"]
+    dated = reviews.select(*columns, "reviewed_at", utc_date("reviewed_at").alias("day"))
+    lines = sales.select("customer_id", "product_number", "order_number", "order_date", F.col("order_date").alias("day"))
+    linked = take_latest_free(dated, lines, ["customer_id", "product_number"], "day", [F.col("reviewed_at"), F.col("review_id")], [F.col("order_number")])
+    return linked.select(*columns, F.col("offer").isNotNull().alias("is_verified"), "offer.order_number", "offer.order_date",
+                         F.date_diff("day", "offer.order_date").cast("bigint").alias("days_to_review"))
+
+
+def run_verified_reviews(spark: SparkSession, base: str) -> DataFrame:
+    return verified_reviews(read_table(pin_utc(spark), base, "product_reviews"), silver_crm_sales(read_table(spark, base, "crm_sales")))
+
+
 def run_review_sentiment_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return sentiment_accuracy(classify_reviews(read_table(spark, base, "product_reviews")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions import web as W
 from ridgeline.functions.keys import md5_prefix_int
 from ridgeline.functions.time import utc_date, week_start_sunday, whole_units_between
-from ridgeline.operators.ordered import CHUNK, dense_sequence, neighbour, previous_ts, running_sums
+from ridgeline.operators.ordered import CHUNK, dense_sequence, neighbour, next_value, previous_ts, running_sums
 from ridgeline.session import lake_root, materialize, pin_utc
 from ridgeline.sources.tables import read_table
 from ridgeline.sources.versioned import publish_version, read_current
@@ -414,6 +414,23 @@ def sample_visitors(norm: DataFrame, modulus: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- entry points
 
+def pages_leading_to_orders(norm: DataFrame) -> DataFrame:
+    """Per page path, how many views the same user followed with an order, and after how long.
+
+    Only page views and orders are ordered, in chunks of a day, and a view
+    takes its next order from any later chunk.
+    """
+    users = stitch_identity(norm).select("visitor_id", "blended_user_id")
+    wanted = (norm.filter(F.col("event_type").isin("Page View", "order_checkout")).dropDuplicates(["event_id"])
+              .select("visitor_id", "event_type", "event_ts", "page_url_path").join(users, "visitor_id"))
+    timed = wanted.withColumn("_order", F.when(F.col("event_type") == "order_checkout", F.col("event_ts")))
+    views = next_value(timed, ["blended_user_id"], "event_ts", "_order", "_next", chunk_seconds=86400).filter("event_type = 'Page View'")
+    hours = (F.unix_micros("_next") - F.unix_micros("event_ts")) / 3_600_000_000
+    return views.groupBy("page_url_path").agg(
+        F.count(F.lit(1)).alias("page_views"), F.count("_next").alias("views_before_order"), (F.count("_next") / F.count(F.lit(1))).alias("order_rate"),
+        F.avg(hours).alias("mean_hours_to_order"))
+
+
 def _norm(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
     return normalize_web_events(read_table(spark, base, "web_events"))
@@ -490,6 +507,10 @@ def run_web_daily_summary(spark, base):
     return read_current(spark, table_dir)
 
 
+def run_pages_leading_to_orders(spark, base):
+    return pages_leading_to_orders(materialize(_norm(spark, base).select("event_id", "event_type", "event_ts", "page_url_path", "visitor_id", "user_id"), "web-events"))
+
+
 def run_sample_visitors(spark, base):
     return sample_visitors(_norm(spark, base))
 
@@ -663,3 +684,14 @@ select event_ts::date as event_date, device_category, count(*) as events,
   count(*) filter (event_type = 'order_checkout') as orders, coalesce(sum(total_revenue), 0) as revenue
 from normd group by 1, 2
 """
+
+PAGES_LEADING_TO_ORDERS_SQL = "with " + SESSIONIZED_CTE + """,
+once as (select distinct event_id, event_type, event_ts, page_url_path, blended_user_id from ev),
+orders as (select distinct blended_user_id, event_ts as order_ts from once where event_type = 'order_checkout'),
+views as (
+  select v.*, order_ts from (select * from once where event_type = 'Page View') v
+  asof left join orders o on v.blended_user_id = o.blended_user_id and v.event_ts < o.order_ts)
+select page_url_path, count(*) as page_views, count(order_ts) as views_before_order, count(order_ts) / count(*) as order_rate,
+  avg((epoch_us(order_ts) - epoch_us(event_ts)) / 3600000000) as mean_hours_to_order
+from views group by page_url_path
+"""

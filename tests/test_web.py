@@ -82,3 +82,7 @@ def test_incremental_load_publishes_what_a_full_load_gives(spark, sf001):
     full = web.run_normalize_web_events(spark, sf001).select(*columns)
     loaded = web.run_load_incremental_web_events(spark, sf001)
     assert loaded.exceptAll(full).isEmpty() and full.exceptAll(loaded).isEmpty()
+
+
+def test_pages_leading_to_orders_matches_sql(spark, sf001):
+    assert_same(web.run_pages_leading_to_orders(spark, sf001), sf001, web.PAGES_LEADING_TO_ORDERS_SQL)
