@@ -31,3 +31,9 @@ def size_of(spark: SparkSession, path: str) -> tuple[int, int]:
     files, target = _open(spark, path)
     summary = files.getContentSummary(target)
     return summary.getFileCount(), summary.getLength()
+
+
+def full_name(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names the files under it."""
+    files, target = _open(spark, path)
+    return files.makeQualified(target).toString()

@@ -34,6 +34,8 @@ def _norm(v, places):
         return round(f, places)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None) if v.utcoffset() is None else (v - v.utcoffset()).replace(tzinfo=None)
+    if isinstance(v, dict):  # a struct; Spark gives its values as a tuple
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v
