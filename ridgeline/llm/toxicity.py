@@ -24,6 +24,7 @@ WINDOW, STRIDE, HIDDEN = 16, 8, 6
 BUCKETS = 1 << 18
 AFFIX = 5
 CLIP = 4.0
+AT_ONCE = 8192
 
 _breaks = np.ones(256, bool)
 _breaks[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -140,21 +141,34 @@ def _gather(values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, text: n
     return values[np.minimum(at, len(values) - 1)] * inside[:, :, None]
 
 
+def _windows(values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, text: np.ndarray) -> Iterator[np.ndarray]:
+    """Inputs of all windows, ``AT_ONCE`` at a time."""
+    for at in range(0, max(len(text), 1), AT_ONCE):
+        some = slice(at, at + AT_ONCE)
+        yield _gather(values, offsets, starts[some], text[some])
+
+
 class ToxicityModel:
     """Word weights, network and calibration learned from labelled texts."""
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, seed: int = 7):
-        buckets, offsets = _buckets(texts)
-        text = np.repeat(np.arange(len(labels)), np.diff(offsets))
+        # a few hundred texts at a time: only their words' buckets stay in memory
+        parts = [_buckets(texts.slice(at, 256)) for at in range(0, len(texts), 256)]
+        buckets = np.concatenate([np.empty((0, 3), np.int32), *[b.astype(np.int32) for b, _ in parts]])
+        offsets = np.cumsum([0, *np.concatenate([np.empty(0, np.int64), *[np.diff(o) for _, o in parts]])])
+        del parts
+        text = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(offsets))
         self.network = Network(3, HIDDEN, seed)
         base = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
         self.tables = np.zeros((3, BUCKETS), np.float32)
         own = np.zeros((len(buckets), 3), np.float32)
+        spans = [slice(a, b) for a, b in zip(offsets[:-1:256], [*offsets[256::256], offsets[-1]])]
         for i in range(3):
-            seen = np.unique(text * BUCKETS + buckets[:, i])
-            which, bucket = seen // BUCKETS, seen % BUCKETS
-            total = np.bincount(bucket, minlength=BUCKETS)
-            toxic = np.bincount(bucket, labels[which], minlength=BUCKETS)
+            total, toxic = np.zeros((2, BUCKETS))
+            for some in spans:
+                seen = np.unique(text[some] * np.int64(BUCKETS) + buckets[some, i])
+                total += np.bincount(seen % BUCKETS, minlength=BUCKETS)
+                toxic += np.bincount(seen % BUCKETS, labels[seen // BUCKETS], minlength=BUCKETS)
 
             def weight(toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
                 share = (toxic + 3 * base) / (total + 3)
@@ -162,27 +176,29 @@ class ToxicityModel:
 
             self.tables[i] = weight(toxic, total)
             # a training text must not see its own label in its words' weights
-            own[:, i] = weight(toxic[buckets[:, i]] - labels[text], total[buckets[:, i]] - 1)
+            for some in spans:
+                own[some, i] = weight(toxic[buckets[some, i]] - labels[text[some]], total[buckets[some, i]] - 1)
+        del buckets
         self.scale = np.array([1.0, 0.0])
         if len(np.unique(labels)) < 2:
             self.scale = np.array([0.0, np.log(base / (1 - base))])
             return
         starts, of = _window_starts(offsets)
-        x = _gather(own, offsets, starts, of)
-        strength = np.sort(x[:, :, 0] + x[:, :, 1], axis=0)[-2:].sum(0)
+        strength = np.concatenate([np.sort(x[:, :, 0] + x[:, :, 1], axis=0)[-2:].sum(0) for x in _windows(own, offsets, starts, of)])
         order = np.lexsort((-strength, of))
         rank = np.arange(len(of)) - np.searchsorted(of[order], of[order])
         rng = np.random.default_rng(seed)
         chosen = order[np.where(labels[of[order]] == 1, rank < 1, (rank < 3) | (rng.random(len(order)) < 0.05))]
-        self.network.fit(x[:, chosen], labels[of[chosen]], 700, seed)
-        top = self._highest(x, of, len(labels))
+        self.network.fit(_gather(own, offsets, starts[chosen], of[chosen]), labels[of[chosen]], 700, seed)
+        top = self._highest(own, offsets, starts, of, -np.inf)
         known = np.isfinite(top)
         self.scale = _fit_line(top[known], labels[known])
 
-    def _highest(self, x: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-        out = np.full(n, -np.inf)
-        for at in range(0, len(text), 8192):
-            np.maximum.at(out, text[at:at + 8192], self.network.forward(x[:, at:at + 8192]))
+    def _highest(self, values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, text: np.ndarray, least: float) -> np.ndarray:
+        """The highest logit among each text's windows, or ``least``."""
+        out = np.full(len(offsets) - 1, least)
+        for i, x in enumerate(_windows(values, offsets, starts, text)):
+            np.maximum.at(out, text[i * AT_ONCE:(i + 1) * AT_ONCE], self.network.forward(x))
         return out
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -190,10 +206,7 @@ class ToxicityModel:
         buckets, offsets = _buckets(texts)
         values = np.stack([self.tables[i][buckets[:, i]] for i in range(3)], axis=1)
         starts, text = _window_starts(offsets)
-        top = np.full(len(texts), -30.0)
-        for at in range(0, len(text), 8192):
-            some = slice(at, at + 8192)
-            np.maximum.at(top, text[some], self.network.forward(_gather(values, offsets, starts[some], text[some])))
+        top = self._highest(values, offsets, starts, text, -30.0)
         return _sigmoid(self.scale[0] * top + self.scale[1])
 
 
