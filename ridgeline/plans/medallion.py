@@ -3,12 +3,13 @@
 Bronze copies the six raw extracts unchanged.  Silver cleans each one
 (trimming, decoding codes, repairing dates and prices).  Gold builds the
 customer and product dimensions with dense surrogate keys and the sales fact
-keyed to them.  ``publish_medallion`` writes all layers and refuses to publish
-gold when the sales quality rules fail.
+keyed to them.  Every run replaces the table that it makes; gold tables keep
+their last version while the sales quality rules fail.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,11 @@ from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from ridgeline.operators.keys import sequence_key
-from ridgeline.session import lake_root, pin_utc
+from ridgeline.session import lake_root, materialize, pin_utc
 from ridgeline.sources.tables import read_table
+from ridgeline.sources.versioned import publish_version
+
+log = logging.getLogger(__name__)
 
 # Raw extract -> bronze table name, in load order.
 BRONZE_TABLES = [
@@ -270,6 +274,26 @@ _COHORT_SCHEMA = ("customer_id bigint, month date, cohort_month date, month_numb
                   "lifetime_items bigint")
 
 
+# ---------------------------------------------------------------- publishing
+
+def publish(df: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` (``layer/name``) under the lake folder by ``df`` and return it as published."""
+    return df.sparkSession.read.parquet(publish_version(df, os.path.join(lake_root(df.sparkSession), table)))
+
+
+def publish_gold(df: DataFrame, name: str, gate: DataFrame) -> DataFrame:
+    """Replace the gold table ``name`` if the quality ``gate`` is open.
+
+    Otherwise the table keeps its last version, and ``df`` is returned
+    unpublished so that its rows can be looked into.
+    """
+    failed = [r.rule_name for r in gate.filter("not passed and rule_name != 'overall'").collect()]
+    if failed:
+        log.warning("gold.%s is not published, these quality rules fail: %s", name, ", ".join(failed))
+        return df
+    return publish(df, f"gold/{name}")
+
+
 # ---------------------------------------------------------------- entry points
 
 def _silver(spark, base):
@@ -290,52 +314,60 @@ def run_bronze_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def run_silver_crm_customers(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
-    return silver_crm_customers(read_table(spark, base, "crm_customers"))
+    return publish(silver_crm_customers(read_table(spark, base, "crm_customers")), "silver/crm_customers")
 
 
 def run_silver_crm_products(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
-    return silver_crm_products(read_table(spark, base, "crm_products"))
+    return publish(silver_crm_products(read_table(spark, base, "crm_products")), "silver/crm_products")
 
 
 def run_silver_crm_sales(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
-    return silver_crm_sales(read_table(spark, base, "crm_sales"))
+    return publish(silver_crm_sales(read_table(spark, base, "crm_sales")), "silver/crm_sales")
 
 
 def run_silver_erp_customers(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
-    return silver_erp_customers(read_table(spark, base, "erp_customers"))
+    return publish(silver_erp_customers(read_table(spark, base, "erp_customers")), "silver/erp_customers")
 
 
 def run_silver_erp_locations(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
-    return silver_erp_locations(read_table(spark, base, "erp_locations"))
+    return publish(silver_erp_locations(read_table(spark, base, "erp_locations")), "silver/erp_customer_location")
 
 
 def run_silver_erp_categories(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
-    return silver_erp_categories(read_table(spark, base, "erp_categories"))
+    return publish(silver_erp_categories(read_table(spark, base, "erp_categories")), "silver/erp_product_category")
+
+
+def _gate(silver: dict[str, DataFrame]) -> DataFrame:
+    from ridgeline.plans.quality import sales_quality_rules  # that module reads the silver tables of this one
+
+    return sales_quality_rules(silver["crm_sales"])
 
 
 def run_gold_dim_customers(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
     s = _silver(spark, base)
-    return gold_dim_customers(s["crm_customers"], s["erp_customers"], s["erp_locations"])
+    return publish_gold(gold_dim_customers(s["crm_customers"], s["erp_customers"], s["erp_locations"]), "dim_customers", _gate(s))
 
 
 def run_gold_dim_products(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
     s = _silver(spark, base)
-    return gold_dim_products(s["crm_products"], s["erp_categories"])
+    return publish_gold(gold_dim_products(s["crm_products"], s["erp_categories"]), "dim_products", _gate(s))
 
 
 def run_gold_fact_sales(spark: SparkSession, base: str) -> DataFrame:
+    """The sales fact, keyed to dimensions that are published with it."""
     pin_utc(spark)
     s = _silver(spark, base)
-    products = gold_dim_products(s["crm_products"], s["erp_categories"])
-    customers = gold_dim_customers(s["crm_customers"], s["erp_customers"], s["erp_locations"])
-    return gold_fact_sales(s["crm_sales"], products, customers)
+    gate = materialize(_gate(s), "sales-gate")
+    products = publish_gold(gold_dim_products(s["crm_products"], s["erp_categories"]), "dim_products", gate)
+    customers = publish_gold(gold_dim_customers(s["crm_customers"], s["erp_customers"], s["erp_locations"]), "dim_customers", gate)
+    return publish_gold(gold_fact_sales(s["crm_sales"], products, customers), "fact_sales", gate)
 
 
 def run_scd2_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -346,32 +378,3 @@ def run_scd2_customers(spark: SparkSession, base: str) -> DataFrame:
 def run_customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
     return customer_cohorts(silver_crm_sales(read_table(spark, base, "crm_sales")))
-
-
-def publish_medallion(spark: SparkSession, base: str, target_root: str) -> dict[str, str]:
-    """Write bronze, silver and gold; gold is blocked when the sales quality gate fails."""
-    from ridgeline.plans.quality import assert_gate, sales_quality_rules
-
-    bronze_ingest(spark, base, target_root)
-    written = {}
-    silver_names = {"crm_customers": "crm_customers", "crm_products": "crm_products", "crm_sales": "crm_sales",
-                    "erp_customers": "erp_customers", "erp_locations": "erp_customer_location",
-                    "erp_categories": "erp_product_category"}
-    for key, df in _silver(spark, base).items():
-        path = os.path.join(target_root, "silver", silver_names[key])
-        df.write.mode("overwrite").parquet(path)
-        written[f"silver.{silver_names[key]}"] = path
-    silver = {k: spark.read.parquet(os.path.join(target_root, "silver", v)) for k, v in silver_names.items()}
-    assert_gate(sales_quality_rules(silver["crm_sales"]))
-    products = gold_dim_products(silver["crm_products"], silver["erp_categories"])
-    customers = gold_dim_customers(silver["crm_customers"], silver["erp_customers"], silver["erp_locations"])
-    for name, df in (("dim_products", products), ("dim_customers", customers)):
-        path = os.path.join(target_root, "gold", name)
-        df.write.mode("overwrite").parquet(path)
-        written[f"gold.{name}"] = path
-    fact = gold_fact_sales(silver["crm_sales"], spark.read.parquet(written["gold.dim_products"]),
-                           spark.read.parquet(written["gold.dim_customers"]))
-    path = os.path.join(target_root, "gold", "fact_sales")
-    fact.write.mode("overwrite").parquet(path)
-    written["gold.fact_sales"] = path
-    return written

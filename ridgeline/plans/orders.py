@@ -7,12 +7,15 @@ map-side (partial sums) before its shuffle.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.keys import hash_key
-from ridgeline.session import pin_utc
+from ridgeline.session import lake_root, materialize, pin_utc
 from ridgeline.sources.tables import read_table
+from ridgeline.sources.versioned import publish_version
 
 
 def line_discount(price: str = "l_extendedprice", rate: str = "l_discount") -> F.Column:
@@ -134,13 +137,6 @@ def order_fact_tests(fact: DataFrame, orders: DataFrame, as_of: str = "2026-04-0
             .select("test_name", "severity", "failures", "status"))
 
 
-def assert_tests_pass(results: DataFrame) -> None:
-    """Stop publishing when an error-severity test fails (raises)."""
-    failed = [r.test_name for r in results.filter("status = 'fail'").select("test_name").collect()]
-    if failed:
-        raise RuntimeError(f"data tests failed: {', '.join(sorted(failed))}")
-
-
 def run_order_items(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
     return order_items(read_table(spark, base, "orders"), read_table(spark, base, "lineitem"))
@@ -151,10 +147,22 @@ def run_fct_orders(spark: SparkSession, base: str) -> DataFrame:
     return fct_orders(read_table(spark, base, "orders"), read_table(spark, base, "lineitem"))
 
 
+def publish_order_fact(fact: DataFrame, orders: DataFrame, table_dir: str) -> DataFrame:
+    """Test the order fact and, if no test of severity error fails, make it the next version of its table.
+
+    Returns the test results; a fact that fails leaves the table as it was.
+    """
+    fact = materialize(fact, "order-fact")
+    results = materialize(order_fact_tests(fact, orders), "order-fact-tests")
+    if results.filter("status = 'fail'").isEmpty():
+        publish_version(fact, table_dir)
+    return results
+
+
 def run_fct_orders_tests(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
     orders = read_table(spark, base, "orders")
-    return order_fact_tests(fct_orders(orders, read_table(spark, base, "lineitem")), orders)
+    return publish_order_fact(fct_orders(orders, read_table(spark, base, "lineitem")), orders, os.path.join(lake_root(spark), "marts", "fct_orders"))
 
 
 # Reference SQL (DuckDB) for the order facts; used by the tests as an oracle.

@@ -18,11 +18,10 @@ from pyspark.sql.window import Window
 
 from ridgeline.functions.supply import check_messages, topic_of
 from ridgeline.functions.time import utc_date, whole_units_between
-from ridgeline.session import pin_utc
+from ridgeline.session import materialize, pin_utc, scratch_path
 from ridgeline.sources.tables import read_table
 from ridgeline.sources.versioned import publish_version, read_current
 
-PIPELINE_VERSION = "1.0.0"
 DEDUP_WINDOW = "60 seconds"
 BRONZE_COLUMNS = ["event_id", "event_type", "domain", "partition_key", "event_timestamp", "source_system",
                   "raw_payload", "_pubsub_message_id", "_pubsub_publish_time"]
@@ -77,11 +76,6 @@ def window_dedup(valid: DataFrame) -> DataFrame:
     return _first_arrival(w, ["event_id", "_win"]).drop("_win")
 
 
-def bronze_rows(deduped: DataFrame, pipeline_version: str = PIPELINE_VERSION) -> DataFrame:
-    return deduped.select(*BRONZE_COLUMNS, F.current_timestamp().alias("_ingested_at"),
-                          F.lit(pipeline_version).alias("_pipeline_version"))
-
-
 def unique_events(valid: DataFrame) -> DataFrame:
     """Silver input: one row per event id, first published wins, lateness ignored."""
     return _first_arrival(valid, ["event_id"])
@@ -250,14 +244,6 @@ def _events(spark: SparkSession, base: str) -> DataFrame:
     return unique_events(valid_events(_checked(spark, base)))
 
 
-def run_supply_stream_ingest(spark, base):
-    return bronze_rows(window_dedup(valid_events(_checked(spark, base))))
-
-
-def run_supply_dead_letters(spark, base):
-    return dead_letters(_checked(spark, base))
-
-
 def run_route_supply_events(spark, base):
     return route_events(_checked(spark, base))
 
@@ -267,9 +253,12 @@ MERGE_AS_OF = "2026-02-16 00:00:00"
 
 
 def run_supply_silver_merge(spark, base):
-    bronze = _events(spark, base).drop("fields", "_pubsub_publish_time")
-    silver = bronze.filter(F.col("event_timestamp") < F.lit(SILVER_CUTOFF).cast("timestamp"))
-    return silver_merge(silver, bronze, MERGE_AS_OF)
+    """The silver events as they stood at the cut-off, after one merge of later bronze events."""
+    bronze = materialize(_events(spark, base).drop("fields", "_pubsub_publish_time"), "bronze-events")
+    silver_dir = scratch_path(spark, "silver-events")
+    publish_version(bronze.filter(F.col("event_timestamp") < F.lit(SILVER_CUTOFF).cast("timestamp")), silver_dir)
+    publish_silver_merge(spark, bronze, silver_dir, MERGE_AS_OF)
+    return read_current(spark, silver_dir)
 
 
 def run_order_fulfillment_sla(spark, base):

@@ -1,13 +1,15 @@
+import datetime as dt
 import json
 import os
-import tempfile
 from collections import defaultdict
 
 import duckdb
 
-from ridgeline.functions.supply import check_event
+from ridgeline.functions.supply import check_event, parse_event_time
 from ridgeline.plans import supply
-from ridgeline.streaming.supply_ingest import message_stream, start_supply_ingest
+from ridgeline.sources.tables import stream_table
+from ridgeline.streaming import supply_ingest
+from ridgeline.streaming.supply_ingest import start_supply_ingest
 
 # Made-up events for the validator checks.
 GOOD_ORDER = {"event_id": "e1", "event_type": "ORDER_CREATED", "event_timestamp": "2026-01-01T00:00:00Z",
@@ -52,7 +54,6 @@ def _brute_events(base):
 
 
 def test_inventory_snapshot_brute_force(spark, sf001):
-    from ridgeline.functions.supply import parse_event_time
     latest = {}
     for ev in _brute_events(sf001):
         if ev["event_type"].startswith("STOCK_"):
@@ -67,7 +68,6 @@ def test_inventory_snapshot_brute_force(spark, sf001):
 
 
 def test_supplier_scorecard_brute_force(spark, sf001):
-    from ridgeline.functions.supply import parse_event_time
     agg = defaultdict(lambda: [0, 0, 0, None])
     for ev in _brute_events(sf001):
         if not ev["event_type"].startswith("SUPPLIER_"):
@@ -86,36 +86,60 @@ def test_supplier_scorecard_brute_force(spark, sf001):
     assert got == want
 
 
-def test_stream_ingest_resumes_without_loss(spark, sf0001):
-    src = tempfile.mkdtemp(prefix="supply-src-")
-    out = tempfile.mkdtemp(prefix="supply-out-")
-    msgs = spark.read.parquet(os.path.join(sf0001, "supply_messages.parquet")).orderBy("publish_time", "message_id")
-    msgs.repartitionByRange(6, "publish_time").write.mode("overwrite").parquet(os.path.join(src, "in"))
-    bronze, dlq, ckpt = (os.path.join(out, n) for n in ("bronze", "dlq", "ckpt"))
-    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
-        stream = message_stream(spark, os.path.join(src, "in"), files_per_trigger=2)
-        queries = start_supply_ingest(stream, bronze, dlq, ckpt, trigger={"availableNow": True})
-        for q in queries:
-            q.awaitTermination(300)
-    got = spark.read.parquet(bronze)
-    batch = supply.run_supply_stream_ingest(spark, sf0001)
-    assert got.count() == got.select("event_id", "event_timestamp").distinct().count()
-    # every streamed row is a batch row; only events over an hour late may be missing
-    assert got.select("event_id", "event_timestamp").subtract(batch.select("event_id", "event_timestamp")).count() == 0
-    assert spark.read.parquet(dlq).count() == supply.run_supply_dead_letters(spark, sf0001).count()
-
-
-def test_stream_keeps_events_up_to_an_hour_late(spark, tmp_path):
-    """Made-up orders that arrive in four files, one per micro-batch."""
-    def land(n, event_id, time):
-        event = {**GOOD_ORDER, "event_id": event_id, "event_timestamp": f"2026-01-01T{time}Z"}
-        (spark.createDataFrame([(f"m{n}", json.dumps(event))], "message_id string, data string")
-         .selectExpr("message_id", "timestamp'2026-01-02' as publish_time", "data").coalesce(1).write.mode("append").parquet(str(tmp_path / "in")))
-        stream = message_stream(spark, str(tmp_path / "in"))
-        for query in start_supply_ingest(stream, *(str(tmp_path / x) for x in ("bronze", "dead", "state")), trigger={"availableNow": True}):
-            query.awaitTermination(120)
-
-    for n, (event_id, time) in enumerate([("latest", "12:00:05"), ("late", "11:00:30"), ("late", "11:00:31"), ("too late", "10:00:00")]):
-        land(n, event_id, time)
-    got = [(r.event_id, r._pubsub_message_id) for r in spark.read.parquet(str(tmp_path / "bronze")).collect()]
-    assert sorted(got) == [("late", "m1"), ("latest", "m0")]
+def _first_arrivals(base):
+    """(event id, message id) of each valid message whose event had not passed in its minute, in order of publishing."""
+    rows = duckdb.sql(f"select publish_time, message_id, data from '{base}/supply_messages.parquet'").fetchall()
+    seen, kept, dead = set(), [], []
+    for _, message, data in sorted(rows):
+        reason, _, ev = check_event(data)
+        if reason:
+            dead.append((message, reason))
+            continue
+        key = ev["event_id"], parse_event_time(ev["event_timestamp"]).replace(second=0, microsecond=0)
+        if key not in seen:
+            seen.add(key)
+            kept.append((ev["event_id"], message))
+    return sorted(kept), sorted(dead)
+
+
+def test_stream_keeps_first_arrivals_and_every_bad_message(spark, sf001):
+    kept, dead = _first_arrivals(sf001)
+    assert sorted((r.event_id, r._pubsub_message_id) for r in supply_ingest.run_supply_stream_ingest(spark, sf001).collect()) == kept
+    assert sorted((r.pubsub_message_id, r.reason) for r in supply_ingest.run_supply_dead_letters(spark, sf001).collect()) == dead
+
+
+def _land_and_run(spark, folder, messages):
+    """Land made-up messages (message id, event id, time, publish minute) as one file and run the stream to its end."""
+    rows = [(m, json.dumps({**GOOD_ORDER, "event_id": e, "event_timestamp": f"2026-01-01T{t}Z"}) if e else "{broken", p) for m, e, t, p in messages]
+    (spark.createDataFrame(rows, "message_id string, data string, minute int")
+     .selectExpr("message_id", "timestamp'2026-01-02' + make_interval(0, 0, 0, 0, 0, minute) as publish_time", "data")
+     .coalesce(1).write.mode("append").parquet(f"{folder}/in.parquet"))
+    start_supply_ingest(stream_table(spark, str(folder), "in", 1), *(f"{folder}/{x}" for x in ("bronze", "dead", "state")),
+                        trigger={"availableNow": True}).awaitTermination(120)
+    return [sorted(r[0] for r in spark.read.parquet(f"{folder}/{x}").select(c).collect()) for x, c in (("bronze", "_pubsub_message_id"), ("dead", "pubsub_message_id"))]
+
+
+def test_stream_resumes_without_loss_or_repeats(spark, tmp_path):
+    first = [("m3", "a", "12:00:59", 3), ("m1", "a", "12:00:01", 1), ("m2", "a", "12:00:30", 2), ("m4", "a", "12:01:00", 4), ("bad", None, "", 1)]
+    assert _land_and_run(spark, tmp_path, first) == [["m1", "m4"], ["bad"]]
+    # a late event stays however old it is, and repeats of what passed in an earlier run do not
+    later = [("m0", "a", "12:00:05", 0), ("m5", "late", "02:00:00", 5), ("m6", "a", "12:01:59", 6), ("worse", None, "", 1)]
+    assert _land_and_run(spark, tmp_path, later) == [["m1", "m4", "m5"], ["bad", "worse"]]
+
+
+def test_a_repeated_micro_batch_adds_nothing(spark, sf0001, tmp_path):
+    valid = supply.valid_events(supply.checked(spark.read.parquet(os.path.join(sf0001, "supply_messages.parquet"))))
+    counts = []
+    for _ in range(2):
+        supply_ingest.append_bronze(valid, str(tmp_path / "bronze"))
+        counts.append(spark.read.parquet(str(tmp_path / "bronze")).count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_silver_merge_is_published_once(spark, sf001):
+    """Events before the cut-off, and later ones from 26 hours before the merge on."""
+    cut, start = dt.datetime(2026, 2, 15), dt.datetime(2026, 2, 14, 22)
+    want = sorted(ev["event_id"] for ev in _brute_events(sf001) if (t := parse_event_time(ev["event_timestamp"])) < cut or t >= start)
+    got = supply.run_supply_silver_merge(spark, sf001)
+    assert sorted(r.event_id for r in got.select("event_id").collect()) == want
+    assert supply.silver_merge(got, got, supply.MERGE_AS_OF).count() == len(want)
