@@ -37,3 +37,9 @@ def full_name(spark: SparkSession, path: str) -> str:
     """``path`` with its file system, as Spark names the files under it."""
     files, target = _open(spark, path)
     return files.makeQualified(target).toString()
+
+
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder itself last changed, in milliseconds."""
+    files, target = _open(spark, path)
+    return files.getFileStatus(target).getModificationTime()

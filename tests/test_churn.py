@@ -90,3 +90,13 @@ def test_explanations_add_up_to_log_odds(features, model):
     for uid, (base, total) in sums.items():
         p = pred[uid]
         assert base + total == pytest.approx(math.log(p / (1 - p)), abs=1e-6)
+
+
+def test_a_later_run_scores_with_the_saved_model(spark, sf001, features, monkeypatch):
+    first = {r.blended_user_id: r.probability for r in C.run_predict_churn(spark, sf001).collect()}
+
+    def refit(*_):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(C, "fit_churn_model", refit)
+    assert {r.blended_user_id: r.probability for r in C.run_predict_churn(spark, sf001).collect()} == pytest.approx(first)
