@@ -26,7 +26,7 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000
-ROWS_AT_ONCE = 4096
+ROWS_AT_ONCE = 2048
 CELLS_AT_ONCE = 1 << 20
 COUNTS = "lang string, source string, term string, n long, documents long"
 
