@@ -232,6 +232,12 @@ def _candidates(lists: DataFrame, sketches: DataFrame, percent: int, first: bool
             .mapInArrow(_pair_finder(percent, first), "a long, b long, sure boolean").distinct())
 
 
+def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``; while these are few, no text is shuffled to find them."""
+    ids = materialize(ids.select("doc_id").distinct(), "ids")
+    return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,10 +257,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    sets = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    sets = materialize(_rows_of(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
                        .mapInArrow(full_sets, "doc_id long, hashes binary"), "shingle-sets")
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b")
@@ -291,7 +294,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         "key", "size", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     open_lists = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
     still_open = materialize(labelled.join(open_lists.select("key"), "key"), "lists")
-    wider = materialize(docs.join(still_open.select("doc_id").distinct(), "doc_id", "left_semi")
+    wider = materialize(_rows_of(docs, still_open)
                         .mapInArrow(_wide_sketches, "doc_id long, n_shingles long, sketch binary"), "sketches")
     second = materialize(_candidates(still_open, wider, percent, False).join(first, ["a", "b"], "left_anti"), "pairs")
     if not second.isEmpty():
