@@ -378,3 +378,24 @@ def run_scd2_customers(spark: SparkSession, base: str) -> DataFrame:
 def run_customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
     return customer_cohorts(silver_crm_sales(read_table(spark, base, "crm_sales")))
+
+
+SILVER_CRM_CUSTOMERS_SQL = """
+select cst_id as customer_id, trim(cst_key, ' ') as customer_number, trim(cst_firstname, ' ') as first_name, trim(cst_lastname, ' ') as last_name,
+  case upper(trim(cst_marital_status, ' ')) when 'S' then 'Single' when 'M' then 'Married' else 'n/a' end as marital_status,
+  case upper(trim(cst_gndr, ' ')) when 'F' then 'Female' when 'M' then 'Male' else 'n/a' end as gender, cst_create_date as created_date
+from crm_customers where cst_id is not null
+"""
+
+SILVER_ERP_CUSTOMERS_SQL = """
+select case when trim(cid, ' ') like 'NAS%' then substr(trim(cid, ' '), 4) else trim(cid, ' ') end as customer_number,
+  case when bdate <= date '2026-04-01' then bdate end as birth_date,
+  case when upper(trim(gen, ' ')) in ('F', 'FEMALE') then 'Female' when upper(trim(gen, ' ')) in ('M', 'MALE') then 'Male' else 'n/a' end as gender
+from erp_customers
+"""
+
+SILVER_ERP_LOCATIONS_SQL = """
+select replace(trim(cid, ' '), '-', '') as customer_number, case trim(cntry, ' ') when 'DE' then 'Germany' when 'US' then 'United States'
+  when 'USA' then 'United States' when '' then 'n/a' else coalesce(trim(cntry, ' '), 'n/a') end as country
+from erp_locations
+"""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+LOCAL_SCRATCH = "ridgeline.local.scratch"
+
 
 def pin_utc(spark: SparkSession) -> SparkSession:
     """Run the job's date and hour arithmetic in UTC.
@@ -23,17 +26,17 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job state.
 
-    Read from ``spark.checkpoint.dir`` (the cluster's shared folder).  Only
-    when that is unset - a local test session - a folder under the system
-    temp directory is chosen and registered on the session.
+    ``spark.checkpoint.dir``, else the folder given to ``setCheckpointDir``.
+    Without either, a local session gets a temporary folder of its own; on a
+    cluster that would be a folder that executors can't see, so it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_SCRATCH, None) or sc.getCheckpointDir()
     if not root:
-        import tempfile
-
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ridgeline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
+        spark.conf.set(LOCAL_SCRATCH, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

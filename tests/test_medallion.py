@@ -1,8 +1,12 @@
 import datetime as dt
+import decimal
+import os
 
 import pytest
 
-from ridgeline.plans import medallion, quality
+from ridgeline.plans import medallion, orders, quality
+from ridgeline.session import lake_root
+from ridgeline.sources.versioned import read_current
 from tests.oracle import assert_same
 
 
@@ -102,3 +106,39 @@ def test_fact_has_one_row_per_match_and_keeps_unmatched(spark, sf0001):
     fact = medallion.run_gold_fact_sales(spark, sf0001)
     assert fact.count() == want
     assert fact.select("order_number").distinct().count() == sales.order_number.nunique()
+
+
+@pytest.mark.parametrize("name", ["crm_customers", "erp_customers", "erp_locations"])
+def test_silver_tables_match_sql(spark, sf001, name):
+    assert_same(getattr(medallion, f"run_silver_{name}")(spark, sf001), sf001, getattr(medallion, f"SILVER_{name.upper()}_SQL"))
+
+
+def test_silver_products_and_categories_decode_odd_rows(spark):
+    day = dt.date(2024, 1, 1)
+    products = spark.createDataFrame([(1, " AC-BT-X-1 ", "a", None, " r ", day, None), (2, "CY-FR-Y", "b", 5, None, day, day)],
+                                     "prd_id bigint, prd_key string, prd_nm string, prd_cost bigint, prd_line string, prd_start_dt date, prd_end_dt date")
+    rows = {r.product_id: r.asDict() for r in medallion.silver_crm_products(products).collect()}
+    assert rows[1]["category_id"] == "AC_BT" and rows[1]["product_number"] == "X-1" and 0 in rows[1].values() and rows[2]["product_number"] == "Y"
+    categories = spark.createDataFrame([("A", "a", "b", " yes "), ("B", "a", "b", "NO"), ("C", "a", "b", "Y"), ("D", "a", "b", None)],
+                                       "id string, cat string, subcat string, maintenance string")
+    assert {r.category_id: r[3] for r in medallion.silver_erp_categories(categories).collect()} == {"A": True, "B": False, "C": None, "D": None}
+
+
+def test_a_closed_gate_keeps_the_published_gold_table(spark):
+    name = "gate-test"
+    gate = lambda passed: spark.createDataFrame([("rule", passed), ("overall", passed)], "rule_name string, passed boolean")
+    table = os.path.join(lake_root(spark), "gold", name)
+    assert medallion.publish_gold(spark.range(3), name, gate(True)).count() == 3
+    assert medallion.publish_gold(spark.range(5), name, gate(False)).count() == 5
+    assert read_current(spark, table).count() == 3
+
+
+def test_an_order_fact_that_fails_its_tests_is_not_published(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+    schema = "order_key bigint, status_code string, order_date timestamp, item_discount_amount decimal(16,2)"
+    orders_of = spark.createDataFrame([(1,)], "o_orderkey bigint")
+    good, bad = (spark.createDataFrame([(key, "O", at, decimal.Decimal(0))], schema) for key in (1, None))
+    for fact, status in ((good, "pass"), (bad, "fail")):
+        results = {r.test_name: r.status for r in orders.publish_order_fact(fact, orders_of, str(tmp_path / "fact")).collect()}
+        assert results["not_null_order_key"] == status
+    assert [r.order_key for r in read_current(spark, str(tmp_path / "fact")).collect()] == [1]
