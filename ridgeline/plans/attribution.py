@@ -33,7 +33,7 @@ from pyspark.sql.window import Window
 
 from ridgeline.functions import paths as P
 from ridgeline.functions.time import utc_date
-from ridgeline.session import lake_root, pin_utc
+from ridgeline.session import lake_root, materialize, pin_utc
 from ridgeline.sources.tables import read_table
 
 SHOP_HOSTS = ["www.trailnorth.example", "trailnorth.example", "shop.trailnorth.example"]
@@ -258,9 +258,12 @@ def heuristic_attribution(summary: DataFrame) -> DataFrame:
 def path_channel_matrix(credits: DataFrame, channels: list[str] = P.CHANNELS) -> DataFrame:
     """One row per path with one credit column per channel (0 where it has none).
 
-    The pivot values are the classifier's fixed channel list, so no extra pass
-    finds them.
+    ``channels`` always have a column, so that reports of different months
+    line up; other channels that earned credit follow in order of their name.
     """
+    credits = materialize(credits, "credits")
+    found = {r.channel for r in credits.select("channel").distinct().collect()}
+    channels = [*channels, *sorted(found - {None, *channels})]
     wide = (credits.groupBy("transformed_path", "conversions", "revenue")
             .pivot("channel", channels).agg(F.sum("credit")))
     return wide.fillna(0.0, subset=channels)

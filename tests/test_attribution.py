@@ -107,3 +107,11 @@ def test_channel_report_columns(spark, sf0001):
     assert rep.columns == ["channel", "conversions", "revenue", "spend", "roas"]
     rows = rep.collect()
     assert all(r.spend == 10000.0 and "(" not in r.channel for r in rows)
+
+
+def test_every_channel_with_credit_has_its_column(spark):
+    credits = spark.createDataFrame([("a > b", 2, 5.0, "Direct", 0.25), ("a > b", 2, 5.0, "Carrier pigeon", 0.75), ("c", 1, 0.0, "Direct", 1.0)],
+                                    "transformed_path string, conversions bigint, revenue double, channel string, credit double")
+    rows = {r.transformed_path: r.asDict() for r in A.path_channel_matrix(credits, ["Direct", "Email"]).collect()}
+    assert [rows["a > b"][c] for c in ("Direct", "Email", "Carrier pigeon")] == [0.25, 0.0, 0.75]
+    assert [rows["c"][c] for c in ("Direct", "Email", "Carrier pigeon")] == [1.0, 0.0, 0.0]
