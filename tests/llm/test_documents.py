@@ -173,6 +173,47 @@ def test_names_are_replaced_at_every_mention(spark):
     assert (got[1].n_private, got[2].n_private, got[3].n_private) == (6, 8, 0) and got[3].text == rows[2][1]
 
 
+def test_names_of_any_alphabet_and_form_are_replaced_whole(spark):
+    # people are made up for this test
+    names = ["Mr Иванов", "Mr Παπαδόπουλος", "Mr O'Brien", "Dr Émile Zoë", "Ms McDonald", "Herr van der Berg", "Mrs Ann Smith-Jones",
+             "Dr J. Conway", "Г-жа Анна Петрова", "Mr Օհանյան"]
+    rows = [(i, f"Then {name} came.", "x", 1) for i, name in enumerate(names)] + [(99, "Miss Jones and O'Neill, Mr O'Neill", "x", 1)]
+    got = {r.doc_id: r.text for r in replace_private_data(spark.createDataFrame(rows, ROW), "test key").collect()}
+    cyrillic, greek, latin = "[А-Яа-яёіїєґ]+", "[Α-Ωα-ωά-ώ]+", r"[^\W\d_]+"
+    forms = [f"Mr {cyrillic}", f"Mr {greek}", f"Mr [A-Z]'[A-Z][a-z]{{4}}", f"Dr {latin} {latin}", "Ms [A-Z][a-z][A-Z][a-z]{5}", f"Herr van der {latin}",
+             f"Mrs {latin} {latin}-{latin}", rf"Dr J\. {latin}", f"Г-жа {cyrillic} {cyrillic}", "Mr [A-Z][a-z]{6}"]
+    for i, (name, form) in enumerate(zip(names, forms)):
+        assert re.fullmatch(f"Then {form} came\\.", got[i]), got[i]
+        assert not set(re.findall(r"[\w']{3,}", name)[1:]) - {"van", "der"} & set(re.findall(r"[\w']+", got[i])), got[i]
+    double = re.search(r"-(\w+) came", got[6])[1]
+    assert re.fullmatch(rf"Miss {double} and (\w'\w+), Mr \1", got[99])
+
+
+def test_numbers_of_people_are_replaced_in_their_form(spark):
+    # numbers and passwords are made up for this test
+    forms = {"123-45-6789": r"\d{3}-\d{2}-\d{4}", "555 123 4567": r"\d{3} \d{3} \d{4}", "06 12 34 56 78": r"0\d( \d\d){4}", "020 7946 0958": r"0\d\d \d{4} \d{4}",
+             "2001:db8:85a3::8a2e:370:7334": r"[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}",
+             "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d", "GB82WEST12345698765432": r"GB\d\d[A-Z]{4}\d{14}"}
+    rows = [(i, f"see {value}, thanks", "x", 1) for i, value in enumerate(forms)]
+    rows += [(50, "secret: abcdefghijklmnopqrstuvwx", "x", 1), (51, "at 12:30:45 run std::dead and a[1::2], 10 20 30 40, ISO 9001 2015", "x", 1)]
+    got = {r.doc_id: r for r in replace_private_data(spark.createDataFrame(rows, ROW), "test key").collect()}
+    for i, (value, form) in enumerate(forms.items()):
+        new = re.fullmatch(f"see ({form}), thanks", got[i].text)
+        assert new and new[1] != value and got[i].n_private == 1, got[i]
+        if value[:2].isalpha():
+            number = new[1].replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+    assert re.fullmatch("secret: [a-z]{24}", got[50].text) and got[50].text != rows[-2][1]
+    assert got[51].text == rows[-1][1] and got[51].n_private == 0
+
+
+def test_columns_named_like_the_count(spark):
+    docs = spark.createDataFrame([(1, "from 42.144.35.254", "kept")], "doc_id long, text string, n_private string")
+    assert replace_private_data(docs, "test key").select("n_private").collect() == [(1,)]
+    same = replace_private_data(docs, "test key", count=None)
+    assert same.columns == docs.columns and same.first().n_private == "kept"
+
+
 def test_search_scores_match_brute_force(spark):
     rng = random.Random(8)
     texts = {i: " ".join(f"t{int(rng.paretovariate(0.6))}" for _ in range(rng.randint(1, 60))) for i in range(300)} | {300: None, 301: ""}
