@@ -32,7 +32,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    changed = replace_private_data(docs, surrogate_key(spark)).drop("n_private")
+    changed = replace_private_data(docs, surrogate_key(spark), count=None)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
