@@ -30,17 +30,31 @@ UNITS = ("mm cm m km in ft yd mi g kg mg t lb lbs oz l ml s sec ms min h hr hrs
          "inches gram grams kilogram kilograms pound pounds liter liters litre litres percent degrees dollars dollar euros euro cents "
          "kmh mph kw kwh w v a hz khz mhz gb mb kb usd eur gbp").split()
 
+#: stands for a mark inside a number
+_MARK = 31
 _breaks = np.ones(256, bool)
-_breaks[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
+_breaks[[_MARK, *range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
+#: whether each character of at most two UTF-8 bytes is a capital
+_capitals = np.array([chr(c).isupper() for c in range(0x800)])
 _number, _name, _unit = mix(np.array([1, 2, 3], np.uint64))
 
 
+def _whole_numbers(texts: pa.Array) -> pa.Array:
+    """The texts with a point or comma between two digits made part of the number, as in 1,950 or 2.5."""
+    data, begins = text_bytes(texts)
+    digit = (data >= 48) & (data <= 57)
+    inside = np.zeros(len(data), bool)
+    inside[1:-1] = ((data[1:-1] == 44) | (data[1:-1] == 46)) & digit[:-2] & digit[2:]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(begins), pa.py_buffer(np.where(inside, np.uint8(_MARK), data))])
+
+
 def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template word hashes, the value behind each placeholder (0 elsewhere) and each text's first word.
 
     A capitalised word that begins a sentence may be a name or not, so words
     and values come twice: first as if it were none, then as if it were one.
     """
+    texts = _whole_numbers(texts)
     words, offsets = word_hashes(texts, _breaks)
     data, begins = text_bytes(texts)
     gap = _breaks[data]
@@ -55,7 +69,8 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     unit = np.zeros(len(words), bool)
     unit[1:] = number[:-1] & ~sentence[1:]
     unit &= units[np.minimum(np.searchsorted(units, words), len(units) - 1)] == words
-    capital = (first >= 65) & (first <= 90)
+    code = np.where((first >= 0xC2) & (first < 0xE0), (first.astype(int) & 31) << 6 | data[starts + 1] & 63, np.where(first < 128, first, 0))
+    capital = _capitals[code]
     out = []
     for name in (capital & ~sentence, capital):
         out += [np.where(number, _number, np.where(name & ~unit, _name, np.where(unit, _unit, words))),

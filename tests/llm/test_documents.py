@@ -173,6 +173,17 @@ def test_names_are_replaced_at_every_mention(spark):
     assert (got[1].n_private, got[2].n_private, got[3].n_private) == (6, 8, 0) and got[3].text == rows[2][1]
 
 
+def test_contamination_sees_marks_in_numbers_and_names_of_any_alphabet(spark):
+    def ask(who, pens, cost):
+        return f"This week {who} bought {pens} pens that cost {cost} euros each so what did they pay"
+
+    items = spark.createDataFrame([(1, ask("Tom", "950", "12")), (2, "")], "item_id long, text string")
+    rows = [(i, ask(*values), "x", 1) for i, values in enumerate(
+        [("Tom", "950", "12"), ("Tom", "1,950", "2.5"), ("Émile", "1.234.567,5", "3"), ("Łukasz", "8", "9"), ("Ольга", "7", "0.25"), ("she", "1, 2", "3. 4")])]
+    found = {r.doc_id: r.verbatim for r in find_contamination(spark.createDataFrame(rows, ROW), items).collect()}
+    assert found == {0: True, 1: False, 2: False, 3: False, 4: False}
+
+
 def test_names_of_any_alphabet_and_form_are_replaced_whole(spark):
     # people are made up for this test
     names = ["Mr Иванов", "Mr Παπαδόπουλος", "Mr O'Brien", "Dr Émile Zoë", "Ms McDonald", "Herr van der Berg", "Mrs Ann Smith-Jones",
