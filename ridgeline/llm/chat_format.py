@@ -88,13 +88,14 @@ def _windows(budget: int, history: int):
                     window = _Window(conversation, 0, [], [])
                 elif window.turns and window.tokens + tokens > budget:
                     rows.append(window.row())
-                    before, room = [], min(history, budget - tokens - sum(t for _, _, t in system))
+                    kept = system if tokens + sum(t for _, _, t in system) <= budget else []
+                    before, room = [], min(history, budget - tokens - sum(t for _, _, t in kept))
                     for old in reversed(window.turns):
                         if old in system or old[2] > room:
                             break
                         before.insert(0, old)
                         room -= old[2]
-                    window = _Window(conversation, window.key[1] + 1, system, before)
+                    window = _Window(conversation, window.key[1] + 1, kept, before)
                 window.turns.append(turn)
                 window.tokens += tokens
                 if rows and (chars := chars + len(rows[-1]["text"])) > 1 << 22:
@@ -112,7 +113,9 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
     """Formatted windows of ``turns(conv_id, turn, role, text)``, in order within each conversation.
 
     Tokens are counted as words and single marks.  A turn longer than the
-    budget stays whole in a window of its own.  NULL roles and texts are
+    budget stays whole in a window of its own; no other window exceeds the
+    budget.  The system turn is left out beside a turn that leaves no room for
+    it.  NULL roles and texts are
     empty; turns with the same number are ordered by role and text, repeated
     rows are kept, and turns without a conversation id form one conversation
     without an id.  ``text[fresh_from:]`` holds the turns that are new in a

@@ -9,6 +9,7 @@ is one aggregation over the domain chances of all documents.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -90,7 +91,9 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
 
     ``domain`` is the likeliest one.  Texts without words have no tokens and
     do not affect the fit.  A domain that no document belongs to cannot meet
-    its target; the others still do.
+    its target; the others still do.  The fit goes on until all targets are
+    met; where ``rounds`` steps or more no longer bring it closer, a warning
+    names what is missing.
     """
     shared, names = docs.sparkSession.sparkContext.broadcast(model), list(targets)
 
@@ -110,12 +113,17 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: dict[str, float],
     want = np.array(list(targets.values())) / sum(targets.values()) * total
     steps: list[np.ndarray] = []
     p = [F.col("chances")[i] for i in range(len(names))]
-    while total and len(steps) < rounds:
+    gaps: list[float] = []
+    while total:
         rated = cells.withColumn("rate", _rate(steps))
         free = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0.0)
         sums = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * a) for a in p], *[F.sum(free * a * b) for a in p for b in p]).first()
         off = np.array(sums[:len(p)]) - want
-        if np.abs(off).max() < 1e-6 * total:
+        gaps.append(np.abs(off).max())
+        if gaps[-1] < 1e-6 * total:
+            break
+        if len(gaps) > rounds and gaps[-1] > 0.9 * min(gaps[:-3]):
+            warnings.warn("target tokens missed by " + ", ".join(f"{name}: {gap:.0f}" for name, gap in zip(names, off)), stacklevel=2)
             break
         curve = np.array(sums[len(p):]).reshape(len(p), -1)
         steps.append(np.linalg.solve(curve + 1e-6 * total * np.eye(len(p)), off))

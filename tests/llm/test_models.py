@@ -36,6 +36,19 @@ def test_windows_keep_the_system_turn_and_learn_each_answer_once(spark):
     assert format_windows(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_only_a_single_long_turn_exceeds_the_budget(spark):
+    rng = random.Random(9)
+    turns = [(c, i, "system" if i == 0 else "user" if i % 2 else "assistant", "word " * rng.choice([5, 30, 60, 130]))
+             for c in range(40) for i in range(9)]
+    rows = format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 100, 40).collect()
+    for row in rows:
+        assert row.tokens == sum(len(t.split()) for _, t in read_turns(row.text))
+        assert row.tokens <= 100 or len(read_turns(row.text)) == 1
+    for c in range(40):
+        new = [turn for r in rows if r.conv_id == c for turn in read_turns(r.text[r.fresh_from:])]
+        assert new == [(role, text) for conv, _, role, text in turns if conv == c]
+
+
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(0)
     net, x = Network(3, 4, 1), rng.normal(size=(5, 6, 3)).astype(np.float32)
@@ -107,3 +120,10 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     want = "News First link & more text to read. Second."
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("cut off", 7)}
     assert content_model() is content_model()
+
+
+def test_targets_that_no_rate_can_meet_are_named(spark):
+    docs = spark.createDataFrame([(i, "the of and to " * (1 + i % 7)) for i in range(50)], "doc_id long, text string")
+    model = fit_domains(docs, docs.selectExpr("doc_id", "'en' as domain"), ["en", "fr"])
+    with pytest.warns(UserWarning, match="target tokens missed by en: .*fr: -"):
+        assert mixing_rates(docs, model, {"en": 0.5, "fr": 0.5}).count() == 50
