@@ -13,7 +13,6 @@ aggregate per task, not one task.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.keys import md5_mod
 from ridgeline.plans import web
 from ridgeline.session import lake_root, materialize
-from ridgeline.sources.paths import changed_at, full_name, path_exists, size_of
+from ridgeline.sources.paths import content_key, path_exists
 from ridgeline.sources.tables import table_path
 
 # Event types counted on the first day, with their feature names.
@@ -176,8 +175,7 @@ def _features(spark: SparkSession, base: str) -> DataFrame:
 
 def _model(spark: SparkSession, base: str, features: DataFrame) -> PipelineModel:
     """The model saved for the events under ``base``; it is fitted again only when these have changed."""
-    events = table_path(base, "web_events")
-    known = hashlib.md5(repr((full_name(spark, events), size_of(spark, events), changed_at(spark, events))).encode()).hexdigest()
+    known = content_key(spark, table_path(base, "web_events"))
     return load_or_fit_churn_model(features, os.path.join(lake_root(spark), "models", f"churn-{known}"))
 
 

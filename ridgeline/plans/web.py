@@ -22,7 +22,9 @@ from ridgeline.functions.keys import md5_prefix_int
 from ridgeline.functions.time import utc_date, week_start_sunday, whole_units_between
 from ridgeline.operators.ordered import CHUNK, dense_sequence, neighbour, next_value, previous_ts, running_sums
 from ridgeline.session import lake_root, materialize, pin_utc
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.paths import content_key
+from ridgeline.sources.sinks import overwrite_partition
+from ridgeline.sources.tables import read_table, table_path
 from ridgeline.sources.versioned import publish_version, read_current
 
 SESSION_GAP_SECONDS = 1800
@@ -115,18 +117,22 @@ def sessionized_with_users(norm: DataFrame) -> DataFrame:
 
     The stitch table has one row per visitor; joining it to the events is
     keyed by visitor, so the crawler's partition is split by adaptive skew-join
-    handling rather than pulled into one task.
+    handling rather than pulled into one task.  The normalized events are
+    written once, since every ordered step reads them more than once.
     """
+    norm = materialize(norm, "normalized-events")
     users = stitch_identity(norm).select("visitor_id", "blended_user_id")
     return sessionize(norm).join(users, "visitor_id")
 
 
 def sequence_web_events(norm: DataFrame) -> DataFrame:
-    ev = sessionized_with_users(norm)
+    ev = materialize(sessionized_with_users(norm).select(
+        "event_id", "visitor_id", "event_ts", "event_type", "page_url", "page_title", "event_number", "session_id", "blended_user_id"), "sessionized")
     order = [F.col("event_ts").asc(), F.col("visitor_id").asc(), F.col("event_number").asc()]
     ev = dense_sequence(ev, ["blended_user_id"], order, "event_ts", "event_seq")
     ev = dense_sequence(ev, ["blended_user_id", "session_id"], order, "event_ts", "event_in_session_seq")
     ev = neighbour(ev, ["visitor_id"], "event_number", 1, {"event_ts": "_next_ts", "session_id": "_next_sid"})
+    ev = materialize(ev, "sequenced")
     on_page = (F.col("event_type") == "Page View") & (F.col("_next_sid") == F.col("session_id"))
     ev = ev.withColumn("time_on_page_secs",
                        F.when(on_page, F.greatest(F.lit(0).cast("bigint"),
@@ -191,8 +197,8 @@ def map_session_channels(sessions: DataFrame) -> DataFrame:
 
 
 def session_facts(sessions: DataFrame) -> DataFrame:
-    ch = map_session_channels(sessions)
-    s = sessions.join(ch.select("session_id", "channel"), "session_id")
+    s = materialize(sessions.select("session_id", "blended_user_id", "session_start_ts", "events", "duration_in_s",
+                                    W.session_channel("utm_medium", "referrer_host").alias("channel")), "sessions")
     order = [F.col("session_start_ts").asc(), F.col("session_id").asc()]
     keys = ["blended_user_id"]
     s = previous_ts(s, keys, order, "session_start_ts", "_prev_start", chunk_seconds=86400)
@@ -207,37 +213,62 @@ def session_facts(sessions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental
 
-def number_sessions_incremental(norm: DataFrame, state: DataFrame, cutoff: str,
-                                trailing_hours: int = 3) -> DataFrame:
-    """Continue session numbering from ``state`` (sessionized events before ``cutoff``).
+STATE_COLUMNS = ["event_id", "visitor_id", "event_ts", "event_number", "session_number", "session_id"]
+STATE_SCHEMA = ("event_id string, visitor_id string, event_ts timestamp, event_number long, session_number long, "
+                "session_id string, event_day date")
 
-    Sessions of the state that touch the trailing window (``trailing_hours``
-    before the cut-off) are reopened; their events and every event at or after
-    the cut-off are renumbered, starting from each visitor's totals over the
-    state rows that stay.  Rows before the reopened sessions are kept as they
-    are - the numbering of a prefix of a visitor's events never depends on
-    later events, so the result equals a full rebuild.
+
+def renumber_recent(norm: DataFrame, state: DataFrame, since) -> tuple[DataFrame, DataFrame]:
+    """Split numbered events into those that stay and those numbered anew from ``since`` on.
+
+    Events at or after ``since`` are read again from ``norm``, late arrivals
+    included.  A session of ``state`` that reaches into that time is reopened
+    from its first event.  Numbering goes on from each visitor's totals over
+    the rows that stay; as it never depends on later events, both parts
+    together equal a full rebuild.
     """
-    cut = F.lit(cutoff).cast("timestamp")
-    window_start = cut - F.expr(f"interval {trailing_hours} hours")
-    cols = ["event_id", "visitor_id", "event_ts", "event_number", "session_number", "session_id"]
-    reopen = (state.filter(F.col("event_ts") >= window_start)
+    since = F.lit(since).cast("timestamp")
+    reopen = (state.filter(F.col("event_ts") >= since)
               .groupBy("visitor_id").agg(F.min("session_number").alias("_reopen")))
     st = state.join(reopen, "visitor_id", "left")
     stays = F.col("_reopen").isNull() | (F.col("session_number") < F.col("_reopen"))
-    kept = st.filter(stays).select(*cols)
-    redo_ids = st.filter(~stays).select("visitor_id", "event_number")
+    kept = st.filter(stays).select(*state.columns)
     start = kept.groupBy("visitor_id").agg(
         F.max("event_ts").alias("_prev0"),
         F.max("event_number").alias("_base_event_number"),
         F.max("session_number").alias("_base_session_number"))
-    # events to renumber: those of reopened sessions plus everything new
-    state_keys = state.select("event_id", "visitor_id", "event_ts", "event_number")
-    redo_old = (state_keys.join(redo_ids, ["visitor_id", "event_number"], "left_semi")
-                .select("event_id", "visitor_id", "event_ts"))
-    new = norm.filter(F.col("event_ts") >= cut).select("event_id", "visitor_id", "event_ts")
-    redone = sessionize(redo_old.unionByName(new), start=start).select(*cols)
-    return kept.unionByName(redone)
+    again = (st.filter(~stays & (F.col("event_ts") < since)).select("event_id", "visitor_id", "event_ts")
+             .unionByName(norm.filter(F.col("event_ts") >= since).select("event_id", "visitor_id", "event_ts")))
+    return kept, sessionize(materialize(again, "recent-events"), start=start).select(*STATE_COLUMNS)
+
+
+def update_session_state(norm: DataFrame, state_dir: str, trailing_hours: int = 3) -> DataFrame:
+    """Bring the numbered events stored under ``state_dir`` up to ``norm`` and return them.
+
+    The first run numbers everything.  Later ones go back ``trailing_hours``
+    from the newest event of the last run and rewrite only the days that hold
+    renumbered events.  That time is recorded after the events are written, so
+    a run that breaks off is repeated by the next one.
+    """
+    spark = norm.sparkSession
+    events, marks = os.path.join(state_dir, "events"), os.path.join(state_dir, "marks")
+    mark = read_current(spark, marks)
+    if mark is None:
+        numbered = sessionize(materialize(norm.select("event_id", "visitor_id", "event_ts"), "events")).select(*STATE_COLUMNS)
+        (numbered.withColumn("event_day", utc_date("event_ts")).repartitionByRange("event_day", "event_id")
+         .write.mode("overwrite").partitionBy("event_day").parquet(events))
+    else:
+        since = mark.select(F.col("newest") - F.expr(f"interval {trailing_hours} hours")).first()[0]
+        kept, redone = renumber_recent(norm, spark.read.schema(STATE_SCHEMA).parquet(events), since)
+        redone = materialize(redone.withColumn("event_day", utc_date("event_ts")), "renumbered")
+        days = redone.select("event_day").distinct()
+        changed = materialize(kept.join(days, "event_day", "left_semi").unionByName(redone), "changed-days")
+        overwrite_partition(changed, events, "event_day")
+    stored = spark.read.schema(STATE_SCHEMA).parquet(events).select(*STATE_COLUMNS)
+    newest = stored.agg(F.max("event_ts").alias("newest"))
+    if newest.first()[0] is not None:
+        publish_version(newest, marks)
+    return stored
 
 
 def merge_increment(target: DataFrame, raw: DataFrame, overlap_hours: int = 1) -> tuple[DataFrame, object]:
@@ -472,9 +503,16 @@ INCREMENTAL_CUTOFF = "2026-03-01 00:00:00"
 
 
 def run_number_sessions_incremental(spark, base):
+    """Number the events before the cutoff, then bring the stored state up to all events.
+
+    The state is kept for the events under ``base``: a later run only goes
+    through the trailing hours again.
+    """
     norm = _norm(spark, base)
-    state = sessionize_web_events(norm.filter(F.col("event_ts") < F.lit(INCREMENTAL_CUTOFF).cast("timestamp")))
-    return number_sessions_incremental(norm, state, INCREMENTAL_CUTOFF)
+    state_dir = os.path.join(lake_root(spark), f"web_sessions-{content_key(spark, table_path(base, 'web_events'))}")
+    if read_current(spark, os.path.join(state_dir, "marks")) is None:
+        update_session_state(norm.filter(F.col("event_ts") < F.lit(INCREMENTAL_CUTOFF).cast("timestamp")), state_dir)
+    return update_session_state(norm, state_dir)
 
 
 def run_load_incremental_web_events(spark, base):

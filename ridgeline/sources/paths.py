@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +45,8 @@ def changed_at(spark: SparkSession, path: str) -> int:
     """When the file or folder itself last changed, in milliseconds."""
     files, target = _open(spark, path)
     return files.getFileStatus(target).getModificationTime()
+
+
+def content_key(spark: SparkSession, path: str) -> str:
+    """A name for what lies under ``path`` now; it changes with the number, size or age of the files."""
+    return hashlib.md5(repr((full_name(spark, path), size_of(spark, path), changed_at(spark, path))).encode()).hexdigest()

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from ridgeline.plans import web
 from tests.oracle import assert_same
 
@@ -34,6 +36,35 @@ def test_incremental_numbering_equals_full(spark, sf001):
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, inc.collect()))
 
 
+def test_session_state_takes_late_events_and_keeps_old_days(spark, tmp_path):
+    import datetime as dt
+
+    start, at = dt.datetime(2024, 5, 1, 22, 0), []
+    for visitor in range(30):
+        minutes = visitor
+        for i in range(60):
+            minutes += (7 * visitor + 11 * i) % 45  # gaps on both sides of half an hour
+            at.append((f"e{visitor}-{i:02d}", f"v{visitor}", start + dt.timedelta(minutes=minutes)))
+    events = spark.createDataFrame(at, "event_id string, visitor_id string, event_ts timestamp")
+    newest = max(t for *_, t in at)
+    first = newest - dt.timedelta(hours=4)
+    late = F.col("event_id").endswith("5") & (F.col("event_ts") >= F.lit(first - dt.timedelta(hours=1)))
+    before = events.filter((F.col("event_ts") < F.lit(first)) & ~late)
+
+    def files():
+        return {p.name for p in (tmp_path / "events" / "event_day=2024-05-01").glob("*.parquet")}
+
+    web.update_session_state(before, str(tmp_path))
+    old = files()
+    for _ in range(2):
+        got = web.update_session_state(events, str(tmp_path))
+        full = web.sessionize_web_events(events).drop("new_session")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+        assert files() == old
+    empty = web.update_session_state(events.limit(0), str(tmp_path / "none"))
+    assert empty.count() == 0
+
+
 def test_incremental_load_equals_full(spark, sf001):
     full = web.run_normalize_web_events(spark, sf001).select(
         "event_id", "event_type", "event_ts", "visitor_id", "user_id", "page_url", "total_revenue")
