@@ -10,13 +10,16 @@ or merging batches in any order, gives the same table.
 from __future__ import annotations
 
 import os
+import secrets
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ridgeline.operators.compare import table_diff
-from ridgeline.session import checkpoint_root, lake_root
+from ridgeline.session import checkpoint_root, lake_root, materialize
+from ridgeline.sources.corrections import update_where
 from ridgeline.sources.paths import is_file
 from ridgeline.sources.tables import read_table, table_path
 from ridgeline.sources.versioned import publish_version, read_current
@@ -184,25 +187,38 @@ ENCRYPTED_FIELDS = ["first_name", "last_name", "address", "post_code", "email",
 KEY_ENABLED, KEY_DISABLED, KEY_DESTROYED = "ENABLED", "DISABLED", "DESTROYED"
 
 
-def create_user_keys(table: DataFrame, keystore_dir: str) -> DataFrame:
+def _random_keys(ids: pd.Series) -> pd.Series:
+    """A 256-bit key per row from the operating system's secure generator."""
+    return pd.Series([secrets.token_bytes(32) for _ in range(len(ids))], index=ids.index)
+
+
+def create_user_keys(table: DataFrame, keystore_dir: str, buckets: int = 16) -> DataFrame:
     """One random AES-256 key per user id, written once and read back.
 
-    The keys come from ``uuid()`` (random per evaluation), so they are
-    persisted before use: every later step reads the same keys even if a task
-    is retried.
+    Keys are random per evaluation, so they are persisted before use: every
+    later step reads the same keys even if a task is retried.  The store is
+    partitioned by a hash of the id, so a key changes by rewriting one bucket.
     """
-    keys = table.select("id", F.unhex(F.sha2(F.concat(F.expr("uuid()"), F.expr("uuid()")), 256)).alias("key"),
-                        F.lit(KEY_ENABLED).alias("state"))
-    keys.write.mode("errorifexists").parquet(keystore_dir)
-    return table.sparkSession.read.parquet(keystore_dir)
+    keys = table.select("id", F.pandas_udf(_random_keys, "binary").asNondeterministic()("id").alias("key"), F.lit(KEY_ENABLED).alias("state"),
+                        F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"))
+    keys.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(keystore_dir)
+    return read_user_keys(table.sparkSession, keystore_dir)
+
+
+def read_user_keys(spark: SparkSession, keystore_dir: str) -> DataFrame:
+    return spark.read.schema("id string, key binary, state string, bucket int").parquet(keystore_dir)
 
 
-def set_key_state(keys: DataFrame, ids: DataFrame, state: str) -> DataFrame:
-    """Disable or destroy the keys of ``ids``; a destroyed key's bytes are gone."""
-    hit = keys.join(ids.select("id").distinct().withColumn("_hit", F.lit(True)), "id", "left")
-    new_state = F.when(F.col("_hit"), F.lit(state)).otherwise(F.col("state"))
-    key = F.when(F.col("_hit") & (F.lit(state) == KEY_DESTROYED), F.lit(None).cast("binary")).otherwise(F.col("key"))
-    return hit.select("id", key.alias("key"), new_state.alias("state"))
+def set_key_state(keystore_dir: str, ids: DataFrame, state: str) -> DataFrame:
+    """Disable or destroy the stored keys of ``ids``; the bytes of a destroyed key are in no file afterwards."""
+    hit = ids.select("id").distinct().withColumn("_hit", F.lit(True))
+    rows = read_user_keys(ids.sparkSession, keystore_dir).join(hit, "id", "left")
+    # a destroyed key has no bytes left to disable
+    changes = {"state": F.when(F.col("state") == KEY_DESTROYED, KEY_DESTROYED).otherwise(state)}
+    if state == KEY_DESTROYED:
+        changes["key"] = F.lit(None).cast("binary")
+    update_where(rows, keystore_dir, "bucket", F.col("_hit"), changes)
+    return read_user_keys(ids.sparkSession, keystore_dir)
 
 
 def encrypt_profiles(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -216,7 +232,7 @@ def encrypt_profiles(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def decrypt_profiles(encrypted: DataFrame, keys: DataFrame) -> DataFrame:
     """Plain fields for users whose key is enabled; NULL fields for disabled or destroyed keys."""
-    j = encrypted.join(keys, "id", "left")
+    j = encrypted.join(keys.select("id", "key", "state"), "id", "left")
     usable = F.col("state") == KEY_ENABLED
     dec = {f: F.when(usable, F.try_aes_decrypt(F.unbase64(F.col(f)), F.col("key"), F.lit("GCM"), F.lit("DEFAULT"),
                                                F.col("id").cast("binary")).cast("string")).alias(f)
@@ -263,12 +279,11 @@ def run_crypto_shred_profiles(spark, base):
     in for the access and erasure requests a deployment would feed in.
     """
     table = profile_table(_profile_table(spark, base))
-    keys = create_user_keys(table, os.path.join(lake_root(spark), f"keystore-{os.urandom(6).hex()}"))
-    encrypted = encrypt_profiles(table, keys)
+    keystore = os.path.join(lake_root(spark), f"keystore-{os.urandom(6).hex()}")
+    encrypted = materialize(encrypt_profiles(table, create_user_keys(table, keystore)), "encrypted-profiles")
     bucket = F.abs(F.xxhash64("id")) % 5
-    keys = set_key_state(keys, table.filter(bucket == 1), KEY_DISABLED)
-    keys = set_key_state(keys, table.filter(bucket == 2), KEY_DESTROYED)
-    return decrypt_profiles(encrypted, keys)
+    set_key_state(keystore, table.filter(bucket == 1), KEY_DISABLED)
+    return decrypt_profiles(encrypted, set_key_state(keystore, table.filter(bucket == 2), KEY_DESTROYED))
 
 
 PROFILE_TABLE_SQL = """

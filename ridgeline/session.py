@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -86,3 +87,17 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_table(df, name: str):
+    """``df`` written and read back as by :func:`materialize`, for use within a ``with`` block.
+
+    The files are deleted when the block ends.  After an error they stay, as
+    they may hold the only complete copy of the rows.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    yield spark.read.parquet(path)
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(own, True)

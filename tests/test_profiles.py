@@ -1,11 +1,13 @@
 import datetime as dt
 import os
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.plans import profiles as P
+from ridgeline.session import checkpoint_root
 from tests.oracle import assert_same
 
 
@@ -118,7 +120,19 @@ def test_crypto_shred_roundtrip(spark, tmp_path):
     # another user's key (or the wrong associated data) does not open the value
     swapped = keys.select(F.when(F.col("id") == "u1", "u2").otherwise("u1").alias("id"), "key", "state")
     assert {r.first_name for r in P.decrypt_profiles(enc, swapped).collect()} == {None}
-    shredded = P.set_key_state(keys, table.filter("id = 'u1'"), P.KEY_DESTROYED)
+    enc = spark.createDataFrame(enc.collect(), enc.schema)
+    key = {r.id: bytes(r.key) for r in keys.collect()}
+
+    def on_disk(value):
+        copies = Path(checkpoint_root(spark)).glob("corrected-*/*.parquet")
+        return any(value in p.read_bytes() for p in [*tmp_path.rglob("*.parquet"), *copies])
+
+    assert on_disk(key["u1"]) and on_disk(key["u2"])
+    P.set_key_state(str(tmp_path / "keys"), table, P.KEY_DISABLED)
+    assert {r.first_name for r in P.decrypt_profiles(enc, P.read_user_keys(spark, str(tmp_path / "keys"))).collect()} == {None}
+    P.set_key_state(str(tmp_path / "keys"), table, P.KEY_ENABLED)
+    shredded = P.set_key_state(str(tmp_path / "keys"), table.filter("id = 'u1'"), P.KEY_DESTROYED)
+    assert not on_disk(key["u1"]) and on_disk(key["u2"])
     out = {r.id: r for r in P.decrypt_profiles(enc, shredded).collect()}
     assert out["u1"].key_state == "DESTROYED" and out["u1"].first_name is None
     assert out["u2"].first_name == "Bo"
