@@ -190,8 +190,8 @@ def attribution_totals_gate(checks: DataFrame, models: list[str] = BALANCING_MOD
 # ---------------------------------------------------------------- runners
 
 def _cycles_and_channels(spark, base):
-    norm = web._norm(spark, base)
-    events = web.sessionized_with_users(norm)
+    norm = web._norm(spark, base).select(*web.SESSION_INPUTS, "event_type", "total_revenue")
+    events = materialize(web.sessionized_with_users(norm), "sessionized")
     sessions = materialize(web.summarize_sessions(events), "web-sessions")
     cycles = materialize(conversion_cycles(sessions, events), "conversion-cycles")
     return cycles, web.map_session_channels(sessions)

@@ -117,3 +117,8 @@ def test_incremental_load_publishes_what_a_full_load_gives(spark, sf001):
 
 def test_pages_leading_to_orders_matches_sql(spark, sf001):
     assert_same(web.run_pages_leading_to_orders(spark, sf001), sf001, web.PAGES_LEADING_TO_ORDERS_SQL)
+
+
+def test_whole_events_are_not_shuffled_to_find_latest_loads(spark, sf001):
+    plan = web.run_normalize_web_events(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
