@@ -6,9 +6,9 @@ regression is fitted with Spark ML (distributed L-BFGS over the feature
 rows), saved, and used to score every user; held-out metrics and per-feature
 log-odds contributions are computed as DataFrame aggregations.
 
-The feature table has one row per user and is built with two grouped
-aggregations that combine map-side, so a hot user costs one partial
-aggregate per task, not one task.
+The feature table has one row per user.  Events are first reduced to one row
+per visitor, and only the few columns that are counted meet the users' first
+times, so a hot user costs one partial aggregate per task, not one task.
 """
 
 from __future__ import annotations
@@ -45,13 +45,17 @@ EPS = 1e-15
 
 
 def churn_features(norm: DataFrame, stitch: DataFrame) -> DataFrame:
-    ev = norm.join(stitch.select("visitor_id", "blended_user_id"), "visitor_id")
-    span = ev.groupBy("blended_user_id").agg(
-        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
-        F.max_by("device_category", F.struct("event_ts", "event_id")).alias("device_category"))
+    users = stitch.select("visitor_id", "blended_user_id")
+    visitors = materialize(norm.groupBy("visitor_id").agg(
+        F.min("event_ts").alias("first_ts"), F.max(F.struct("event_ts", "event_id", "device_category")).alias("last"))
+        .join(users, "visitor_id"), "visitor-spans")
+    span = visitors.groupBy("blended_user_id").agg(F.min("first_ts").alias("first_ts"), F.max("last").alias("last")).select(
+        "blended_user_id", "first_ts", F.col("last.event_ts").alias("last_ts"), "last.device_category")
     kept = span.filter(F.col("last_ts") > F.col("first_ts") + F.expr("INTERVAL 10 MINUTES"))
-    first_day = ev.join(kept.select("blended_user_id", "first_ts"), "blended_user_id").filter(
-        F.col("event_ts") < F.col("first_ts") + F.expr("INTERVAL 24 HOURS"))
+    starts = visitors.select("visitor_id", "blended_user_id").join(kept.select("blended_user_id", "first_ts"), "blended_user_id")
+    first_day = (norm.filter(F.col("event_type").isin(*FIRST_DAY_COUNTS.values())).select("visitor_id", "event_type", "event_ts")
+                 .join(starts, "visitor_id")
+                 .filter(F.col("event_ts") < F.col("first_ts") + F.expr("INTERVAL 24 HOURS")))
     counts = first_day.groupBy("blended_user_id").agg(
         *[F.count(F.when(F.col("event_type") == t, 1)).alias(n) for n, t in FIRST_DAY_COUNTS.items()])
     return kept.join(counts, "blended_user_id", "left").select(

@@ -100,3 +100,9 @@ def test_a_later_run_scores_with_the_saved_model(spark, sf001, features, monkeyp
 
     monkeypatch.setattr(C, "fit_churn_model", refit)
     assert {r.blended_user_id: r.probability for r in C.run_predict_churn(spark, sf001).collect()} == pytest.approx(first)
+
+
+def test_features_read_the_events_once_after_the_visitors_are_known(spark, sf001):
+    norm = web._norm(spark, sf001)
+    plan = C.churn_features(norm, web.stitch_identity(norm))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("web_events.parquet") == 1
