@@ -4,8 +4,9 @@ import os
 from collections import defaultdict
 
 import duckdb
+import pandas as pd
 
-from ridgeline.functions.supply import check_event, parse_event_time
+from ridgeline.functions.supply import check_event, check_messages, parse_event_time
 from ridgeline.plans import supply
 from ridgeline.sources.tables import stream_table
 from ridgeline.streaming import supply_ingest
@@ -143,3 +144,8 @@ def test_silver_merge_is_published_once(spark, sf001):
     got = supply.run_supply_silver_merge(spark, sf001)
     assert sorted(r.event_id for r in got.select("event_id").collect()) == want
     assert supply.silver_merge(got, got, supply.MERGE_AS_OF).count() == len(want)
+
+
+def test_few_parsed_messages_are_held_at_once():
+    parts = list(check_messages.func(iter([pd.Series(["{"] * 1200), pd.Series([], dtype=object)])))
+    assert sum(map(len, parts)) == 1200 and max(map(len, parts)) <= 500
