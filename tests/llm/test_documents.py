@@ -2,12 +2,14 @@
 
 import collections
 import hashlib
+import pathlib
 import random
 import re
 
 import numpy as np
 import pytest
 
+from ridgeline.llm import text_search
 from ridgeline.llm.decontaminate import find_contamination
 from ridgeline.llm.near_dedup import near_duplicates
 from ridgeline.llm.private_data import replace_private_data
@@ -239,3 +241,21 @@ def test_search_scores_match_brute_force(spark):
         want = sorted((sum(np.log(1 + (len(counts) - df[w] + 0.5) / (df[w] + 0.5)) * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean))
                            for w in counts[q] if w in c) for i, c in counts.items() if i != q), reverse=True)[:5]
         assert np.allclose(got[q], [w for w in want if w > 0])
+
+
+def test_search_moves_texts_no_further_for_more_queries(spark, monkeypatch):
+    monkeypatch.setattr(text_search, "SHARD_POSTINGS", 2000)
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 100))) for i in range(1600)], "doc_id long, text string")
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled(n: int) -> int:
+        def stored():
+            return {f: f.stat().st_size for d in folders for f in pathlib.Path(d).rglob("shuffle_*.data")}
+        before = stored()
+        rows = docs.filter(docs.doc_id < n)
+        found = search_documents(rows, rows.filter("doc_id % 4 = 0").withColumnRenamed("doc_id", "query_id"), 3)
+        assert found.count() == 3 * n // 4
+        return sum(size for f, size in stored().items() if f not in before)
+
+    assert shuffled(1600) < 6 * shuffled(400)
