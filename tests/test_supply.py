@@ -149,3 +149,10 @@ def test_silver_merge_is_published_once(spark, sf001):
 def test_few_parsed_messages_are_held_at_once():
     parts = list(check_messages.func(iter([pd.Series(["{"] * 1200), pd.Series([], dtype=object)])))
     assert sum(map(len, parts)) == 1200 and max(map(len, parts)) <= 500
+
+
+def test_messages_are_checked_once(spark):
+    messages = spark.createDataFrame([("m1", None, "{}")], "message_id string, publish_time timestamp, data string")  # made up for the test
+    for events in (supply.route_events(supply.checked(messages)), supply.unique_events(supply.valid_events(supply.checked(messages)))):
+        plan = events._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
