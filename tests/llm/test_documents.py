@@ -251,11 +251,11 @@ def test_search_moves_texts_no_further_for_more_queries(spark, monkeypatch):
 
     def shuffled(n: int) -> int:
         def stored():
-            return {f: f.stat().st_size for d in folders for f in pathlib.Path(d).rglob("shuffle_*.data")}
+            return {f for d in folders for f in pathlib.Path(d).rglob("shuffle_*.data")}
         before = stored()
         rows = docs.filter(docs.doc_id < n)
         found = search_documents(rows, rows.filter("doc_id % 4 = 0").withColumnRenamed("doc_id", "query_id"), 3)
         assert found.count() == 3 * n // 4
-        return sum(size for f, size in stored().items() if f not in before)
+        return sum(f.stat().st_size for f in stored() - before)  # older files may be cleaned up at any time
 
     assert shuffled(1600) < 6 * shuffled(400)
