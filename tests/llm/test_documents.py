@@ -1,10 +1,12 @@
 """Corpus jobs on small documents; all texts, names and secrets are made up for the tests."""
 
 import collections
+import contextlib
 import hashlib
 import pathlib
 import random
 import re
+import threading
 
 import numpy as np
 import pytest
@@ -251,11 +253,26 @@ def test_search_moves_texts_no_further_for_more_queries(spark, monkeypatch):
 
     def shuffled(n: int) -> int:
         def stored():
-            return {f for d in folders for f in pathlib.Path(d).rglob("shuffle_*.data")}
-        before = stored()
-        rows = docs.filter(docs.doc_id < n)
-        found = search_documents(rows, rows.filter("doc_id % 4 = 0").withColumnRenamed("doc_id", "query_id"), 3)
-        assert found.count() == 3 * n // 4
-        return sum(f.stat().st_size for f in stored() - before)  # older files may be cleaned up at any time
+            sizes = {}
+            for file in (f for d in folders for f in pathlib.Path(d).rglob("shuffle_*.data")):
+                with contextlib.suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+            return sizes
+
+        def watch():  # Spark may clean up a file once no step needs it, so looking at the end is too late
+            while not done.wait(0.02):
+                seen.update(stored())
+
+        before, seen, done = stored(), {}, threading.Event()
+        watcher = threading.Thread(target=watch)
+        watcher.start()
+        try:
+            rows = docs.filter(docs.doc_id < n)
+            found = search_documents(rows, rows.filter("doc_id % 4 = 0").withColumnRenamed("doc_id", "query_id"), 3)
+            assert found.count() == 3 * n // 4
+        finally:
+            done.set()
+            watcher.join()
+        return sum(size for file, size in seen.items() if file not in before)
 
     assert shuffled(1600) < 6 * shuffled(400)
