@@ -6,9 +6,11 @@ import hashlib
 import pathlib
 import random
 import re
+import sys
 import threading
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridgeline.llm import text_search
@@ -276,3 +278,24 @@ def test_search_moves_texts_no_further_for_more_queries(spark, monkeypatch):
         return sum(size for file, size in seen.items() if file not in before)
 
     assert shuffled(1600) < 6 * shuffled(400)
+
+
+def test_search_takes_no_step_per_word_of_a_query():
+    docs = pa.table({"doc_id": range(50), "length": [100] * 50, "words": [list(range(i * 100, i * 100 + 100)) for i in range(50)], "times": [[1] * 100] * 50})
+
+    def steps(n: int) -> int:
+        queries = text_search.Queries(pa.table({"query_id": [-1], "terms": [[{"word": w, "weight": 3.0} for w in range(0, 5000, 5000 // n)]]}))
+        shard, best, taken = text_search.Shard(docs, 100.0, queries), text_search.Best(queries, 3), []
+        watch, event = sys.monitoring, sys.monitoring.events.INSTRUCTION
+        watch.use_tool_id(4, "steps")
+        watch.register_callback(4, event, lambda *_: taken.append(1))
+        watch.set_events(4, event)
+        try:
+            best.search(shard)
+        finally:
+            watch.set_events(4, 0)
+            watch.free_tool_id(4)
+        assert np.allclose(best.found[0][1], 3.0 * n / 50)
+        return len(taken)
+
+    assert steps(2500) < 1.5 * steps(50)
