inventory_sync: compute stock and state in one shuffle by pair

Symptom: inventory_sync shuffled 101 MB for a 10.8 MB lineitem table.
Evidence: 600,000 pending rows were moved three times (net, running sum, join with the stock), and the initial stock was built and moved again to overlay the result on it.
Fix: the current stock enters the running sum as the row before a pair's first window. Each row also keeps the window at which its stock ends, so the final state is a filter without a shuffle. The check for stock that is already negative uses the same pass.
Effect: at 1 GB of input CPU 1559 -> 1056 s, shuffle 6.65 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.73 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 6813 -> 4733 s, shuffle 44.59 -> 21.16 GB, spill 4.18 -> 0.00 GB, read 13.20 -> 13.17 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 906 -> 805 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridgeline.session import scratch_path
+from ridgeline.session import materialize
 from ridgeline.sources.paths import path_exists
 from ridgeline.sources.sinks import overwrite_partition
 
@@ -81,19 +81,24 @@ class InventorySync:
     pass.  The windows before it are applied together, it is refused, and
     evaluation continues after it - a handful of jobs per refusal instead
     of several per window.
+
+    The state enters that running sum as the row before a pair's first
+    window, and every row knows at which window its stock ends.  So one
+    shuffle by pair gives the stock after each window, and the state after
+    any number of them is a filter on the result.
     """
 
     def __init__(self, spark: SparkSession, initial: DataFrame, state_root: str, control_path: str):
         self.spark, self.initial = spark, initial.select(*PAIR, F.col("on_hand_quantity").cast("bigint"))
         self.state_root, self.control_path = state_root, control_path
         self.records = _control(spark, control_path)
+        self.state = self._recorded_state()
 
     @property
     def applied(self) -> set[str]:
         return {r.window_id for r in self.records}
 
-    @property
-    def state(self) -> DataFrame:
+    def _recorded_state(self) -> DataFrame:
         """Initial stock overlaid with the latest recorded layer of each pair."""
         if not self.records:
             return self.initial
@@ -119,32 +124,40 @@ class InventorySync:
     def run_batch(self, deltas: DataFrame, batch: list[str]) -> int | None:
         """Apply the longest acceptable prefix of ``batch`` (distinct, unrecorded windows).
 
-        Returns the position of the refused window, or None when all applied.
+        Returns the position of the last window that was refused, or None when all applied.
         """
-        base = self.state
-        if not base.filter(F.col("on_hand_quantity") < 0).isEmpty():
-            return 0  # nothing can be applied to a state that is already negative
         order = self.spark.createDataFrame(list(enumerate(batch)), "_pos int, window_id string")
         net = (deltas.join(F.broadcast(order), "window_id")  # one row per pending window
-               .groupBy(*PAIR, "_pos", "window_id").agg(F.sum("quantity_delta").alias("_delta")))
-        w = Window.partitionBy(*PAIR).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-        after = (net.withColumn("_cum", F.sum("_delta").over(w))
-                 .alias("n").join(base.alias("s"), [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PAIR], "left")
-                 .select(*[F.col(f"n.{c}") for c in PAIR], "_pos", "window_id",
-                         (F.coalesce("on_hand_quantity", F.lit(0)) + F.col("_cum")).cast("bigint")
-                         .alias("on_hand_quantity")))
-        staged = scratch_path(self.spark, "inventory-after")
-        after.write.parquet(staged)
-        after = self.spark.read.parquet(staged)
-        bad = after.filter(F.col("on_hand_quantity") < 0).agg(F.min("_pos").alias("b")).first().b
+               .groupBy(*PAIR, "_pos").agg(F.sum("quantity_delta").alias("_delta")))
+        opening = self.state.select(*PAIR, F.lit(-1).alias("_pos"), F.col("on_hand_quantity").alias("_opening"))
+        w = Window.partitionBy(*PAIR).orderBy("_pos")
+        so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+        is_opening = F.col("_pos") < 0
+
+        def stock(opening):
+            return F.when(is_opening, opening).otherwise(F.coalesce(opening, F.lit(0)) + F.sum("_delta").over(so_far))
+
+        # a pair listed twice in the initial stock keeps its greatest stock, but its least one must suffice
+        least = F.min(F.when(is_opening, F.coalesce("_opening", F.lit(0)))).over(so_far)
+        after = net.unionByName(opening, allowMissingColumns=True).select(
+            *PAIR, "_pos", F.lead("_pos").over(w).alias("_until"),
+            stock(F.max("_opening").over(so_far)).cast("bigint").alias("on_hand_quantity"),
+            (stock(least) < 0).alias("_short"))
+        after = materialize(after, "inventory-after")
+        bad = after.filter("_short").agg(F.min("_pos").alias("b")).first().b
+        if bad == -1:
+            return len(batch) - 1  # nothing can be applied to a state that is already negative
         accepted = batch if bad is None else batch[:bad]
         if accepted:
             attempt = os.path.join(self.state_root, f"attempt-{uuid.uuid4().hex[:12]}")
             # a crash after this write but before the control record leaves an unrecorded
             # attempt; the rerun evaluates the same windows again from the recorded state
-            (after.filter(F.col("_pos") < len(accepted)).select(*PAIR, "on_hand_quantity", "window_id")
+            reached = after.filter(F.col("_pos") < len(accepted))
+            (reached.join(F.broadcast(order), "_pos").select(*PAIR, "on_hand_quantity", "window_id")
              .write.partitionBy("window_id").parquet(attempt))
             self._record(accepted, attempt)
+            self.state = (reached.filter(F.col("_until").isNull() | (F.col("_until") >= len(accepted)))
+                          .select(*PAIR, "on_hand_quantity"))
         return bad
 
 
