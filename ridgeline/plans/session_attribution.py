@@ -179,7 +179,11 @@ def check_attribution_totals(outcomes: DataFrame, cycles: DataFrame, tolerance:
 
 
 def attribution_totals_gate(checks: DataFrame, models: list[str] = BALANCING_MODELS) -> DataFrame:
-    """Raise when a model that must balance has a failing row; the check table is bounded (models x outcomes)."""
+    """Raise when a model that must balance has a failing row; the check table is bounded (models x outcomes).
+
+    The returned rows are those that were judged, stored once instead of computed again for the caller.
+    """
+    checks = materialize(checks, "attribution-totals")
     bad = checks.filter(F.col("model").isin(models) & ~F.col("passed")).collect()
     if bad:
         listed = ", ".join(f"{r.model}/{r.outcome}: {r.difference:+.4f}" for r in bad)

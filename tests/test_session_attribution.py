@@ -41,6 +41,19 @@ def test_totals_balance(cycles_and_channels):
     S.attribution_totals_gate(checks)
 
 
+def test_gate_returns_the_rows_it_judged(spark):
+    rows = spark.createDataFrame([("first_click", "orders", 0.0), ("first_paid_click", "orders", -3.0)],
+                                 "model string, outcome string, difference double")
+    checks = (rows.groupBy("model", "outcome").agg(F.sum("difference").alias("difference"))
+              .withColumn("passed", F.abs("difference") <= 0.01))
+    out = S.attribution_totals_gate(checks)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()  # stored, not computed again
+    assert {(r.model, r.difference, r.passed) for r in out.collect()} == {
+        ("first_click", 0.0, True), ("first_paid_click", -3.0, False)}
+    with pytest.raises(S.AttributionTotalsError, match="first_paid_click/orders"):
+        S.attribution_totals_gate(checks, ["first_paid_click"])
+
+
 def _ev(spark, rows):
     return spark.createDataFrame(rows, "blended_user_id string, session_id string, event_id string, "
                                        "event_ts timestamp, event_type string, total_revenue decimal(18,2)")
