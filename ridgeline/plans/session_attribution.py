@@ -62,10 +62,13 @@ def session_conversions(events: DataFrame) -> DataFrame:
     The first order of a user is its earliest order event; every other order
     row is a repeat order, so repeat counts are the session's order rows less
     the first one when it falls in this session.
+
+    Conversions are few among the events, so they are stored once: the log is
+    read once instead of once per count.
     """
-    conv = (events.filter(F.col("event_type").isin(REGISTRATION_EVENT, ORDER_EVENT))
-            .select("blended_user_id", "session_id", "event_id", "event_ts", "event_type",
-                    F.coalesce(F.col("total_revenue"), F.lit(0)).cast(REV).alias("rev")))
+    conv = materialize(events.filter(F.col("event_type").isin(REGISTRATION_EVENT, ORDER_EVENT))
+                       .select("blended_user_id", "session_id", "event_id", "event_ts", "event_type",
+                               F.coalesce(F.col("total_revenue"), F.lit(0)).cast(REV).alias("rev")), "conversions")
     reg = _first_per_user(conv, REGISTRATION_EVENT, "reg").drop("reg_rev")
     first = _first_per_user(conv, ORDER_EVENT, "first")
     orders = (conv.filter(F.col("event_type") == ORDER_EVENT).groupBy("session_id")
@@ -91,12 +94,13 @@ def conversion_cycles(sessions: DataFrame, events: DataFrame) -> DataFrame:
          .join(counts, "session_id", "left").fillna(0, subset=list(OUTCOMES.values())))
     converted = (F.col("count_registration_conversions") + F.col("count_first_order_conversions")
                  + F.col("count_repeat_order_conversions")) > 0
-    s = s.withColumn("conversion_session", converted)
+    # the numbering reads its input twice, and the cycles read the numbered sessions twice
+    s = materialize(s.withColumn("conversion_session", converted), "converting-sessions")
     order = [F.col("session_start_ts").asc(), F.col("session_id").asc()]
     s = running_sums(s, ["blended_user_id"], order, "session_start_ts",
                      {"_conv_upto": F.col("conversion_session").cast("int")}, chunk_seconds=86400).drop("_chunk")
-    s = s.withColumn("user_conversion_cycle",
-                     F.col("_conv_upto") - F.col("conversion_session").cast("bigint") + 1)
+    s = materialize(s.withColumn("user_conversion_cycle",
+                                 F.col("_conv_upto") - F.col("conversion_session").cast("bigint") + 1), "numbered-sessions")
     closing = (s.filter("conversion_session")
                .select("blended_user_id", F.col("_conv_upto").alias("user_conversion_cycle"),
                        F.col("session_start_ts").alias("_conv_start")))

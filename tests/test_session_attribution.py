@@ -59,6 +59,30 @@ def _ev(spark, rows):
                                        "event_ts timestamp, event_type string, total_revenue decimal(18,2)")
 
 
+def test_cycles_read_the_log_once(spark):
+    t = dt.datetime(2026, 1, 1, 10)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for r in rows:
+            reads.add(1)
+            yield r
+
+    # u has two orders at the same time and one event that comes twice; v has no revenue
+    rows = [("u", "s1", "e1", t, "order_checkout", Decimal(10)), ("u", "s1", "e2", t, "order_checkout", Decimal(5)),
+            ("u", "s1", "e2", t, "order_checkout", Decimal(5)), ("v", "s2", "e3", t, "order_checkout", None),
+            ("v", "s2", "e4", t, "contact_us_pressed", None), ("v", "s2", "e5", t, None, None)]
+    plain = _ev(spark, rows)
+    events = spark.createDataFrame(plain.rdd.mapPartitions(counted), plain.schema)
+    sessions = spark.createDataFrame([("s1", "u", t), ("s2", "v", t), ("s3", "w", t)],
+                                     "session_id string, blended_user_id string, session_start_ts timestamp")
+    got = {r.session_id: (r.count_registration_conversions, r.count_first_order_conversions,
+                          r.count_repeat_order_conversions, int(r.first_order_total_revenue),
+                          int(r.repeat_order_total_revenue)) for r in S.conversion_cycles(sessions, events).collect()}
+    assert got == {"s1": (0, 1, 2, 10, 10), "s2": (1, 1, 0, 0, 0)}
+    assert reads.value == len(rows)
+
+
 def test_cycles_small(spark):
     t = dt.datetime
     sessions = spark.createDataFrame([
